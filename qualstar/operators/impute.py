@@ -1,0 +1,51 @@
+"""Group-level lookups used to fill or overwrite values.
+
+The lookup side has one row per key and is joined back with an equi-join.
+Adaptive execution broadcasts it when its measured size is small and
+otherwise sort-merges, splitting the partition of a hot key (skew join).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ORIGINAL = "Original"
+FROM_HISTORY = "Mapped_From_History"
+PLACEHOLDER = "Unknown_Placeholder"
+
+
+def last_known(df: DataFrame, key: str, value: str, order: str = "src_line", out: str | None = None) -> DataFrame:
+    """Per key, the non-null ``value`` on the row with the largest ``order``."""
+    out = out or f"__{value}_hist"
+    picked = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
+    return df.groupBy(key).agg(picked.alias(out)).where(F.col(out).isNotNull())
+
+
+def first_known(df: DataFrame, key: str, value: str, order: str = "src_line", out: str | None = None) -> DataFrame:
+    """Per key, the non-null ``value`` on the row with the smallest ``order``."""
+    out = out or f"__{value}_first"
+    picked = F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
+    return df.groupBy(key).agg(picked.alias(out)).where(F.col(out).isNotNull())
+
+
+def impute_from_history(
+    df: DataFrame, key: str, col: str, order: str = "src_line", default: str = "Unknown", prefix: str | None = None
+) -> DataFrame:
+    """Fill nulls of ``col`` from the key's last known value (later rows count
+    too), else ``default``. Adds ``<col>_original``, ``is_<prefix>_imputed`` and
+    ``<prefix>_impute_flag`` audit columns."""
+    prefix = prefix or col
+    hist = last_known(df, key, col, order, out="__hist")
+    joined = df.join(hist, key, "left")
+    c = F.col(col)
+    return joined.withColumns(
+        {
+            f"{col}_original": c,
+            f"is_{prefix}_imputed": c.isNull(),
+            f"{prefix}_impute_flag": F.when(c.isNotNull(), F.lit(ORIGINAL))
+            .when(F.col("__hist").isNotNull(), F.lit(FROM_HISTORY))
+            .otherwise(F.lit(PLACEHOLDER)),
+            col: F.coalesce(c, F.col("__hist"), F.lit(default)),
+        }
+    ).drop("__hist")
