@@ -431,3 +431,67 @@ def run_quality_job(raw: DataFrame, out_dir: str, report=print) -> DataFrame:
     export_csv(clean, f"{out_dir.rstrip('/')}/clean", bom=True)
     export_csv(quality_report(raw, clean), f"{out_dir.rstrip('/')}/report", bom=True)
     return clean
+
+
+# --- reference SQL (DuckDB) used by the tests ---------------------------------
+
+RAW_TEXT_COLUMNS = (
+    "transaction_id",
+    "customer_id",
+    "customer_name",
+    "customer_email",
+    "province",
+    "gender",
+    "payment_method",
+    "order_date",
+    "load_timestamp",
+    "quantity",
+    "unit_price",
+    "discount_rate",
+    "transaction_amount",
+    "order_status",
+    "is_promotion",
+)
+
+
+def _sql_text(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _sql_key(col: str) -> str:
+    return rf"lower(regexp_replace({col}, '^\s+|\s+$', '', 'g'))"
+
+
+def _read_raw_sql() -> str:
+    from qualstar.functions.text import MISSING_TOKENS
+
+    tokens = _sql_text(MISSING_TOKENS)
+    cols = ", ".join(f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}" for c in RAW_TEXT_COLUMNS)
+    return f"SELECT src_line, {cols} FROM ecommerce_raw"
+
+
+def _standardize_sql() -> str:
+    from qualstar.functions.vocab import GENDER_SYNONYMS, PAYMENT_RULES, STATUS_SYNONYMS
+
+    def exact(col, table):
+        arms = " ".join(f"WHEN {_sql_key(col)} IN ({_sql_text(v)}) THEN '{k}'" for k, v in table.items())
+        return f"CASE {arms} ELSE 'Unknown' END"
+
+    pay_arms = " ".join(
+        "WHEN " + " OR ".join(f"contains({_sql_key('payment_method')}, '{k}')" for k in kws) + f" THEN '{code}'"
+        for code, kws in PAYMENT_RULES
+    )
+    status = exact("order_status", STATUS_SYNONYMS)
+    return (
+        f"WITH r AS ({_read_raw_sql()}) SELECT src_line, {exact('gender', GENDER_SYNONYMS)} AS gender, "
+        f"coalesce(CASE {pay_arms} ELSE 'Unknown' END, 'Unknown') AS payment_method, "
+        f"{status} AS order_status, ({status}) <> 'Unknown' AS is_order_status_valid FROM r"
+    )
+
+
+READ_RAW_SQL = _read_raw_sql()
+DUPLICATE_COUNTS_SQL = (
+    f"WITH r AS ({READ_RAW_SQL}) SELECT count(*) AS total_rows, count(*) - "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(RAW_TEXT_COLUMNS)} FROM r)) AS duplicate_rows FROM r"
+)
+STANDARDIZE_CODES_SQL = _standardize_sql()

@@ -159,7 +159,7 @@ def shop_warehouse(spark: SparkSession, root: str) -> Warehouse:
 def current_star(wh: Warehouse) -> ShopStar:
     """The tables of the latest committed full refresh."""
     log = wh.log("load_log").where(F.col("status") == "SUCCESS")
-    latest = log.orderBy(F.desc("loaded_at"), F.desc("attempt")).limit(1).select("attempt")
+    latest = [r[0] for r in log.orderBy(F.desc("loaded_at"), F.desc("attempt")).limit(1).select("attempt").collect()]
     return ShopStar(
         wh.read("dim_customer", latest), wh.read("dim_product", latest), wh.read("fact_sales", latest)
     )
@@ -177,6 +177,17 @@ def load_star(spark: SparkSession, raw: DataFrame, root: str) -> ShopStar:
     wh.write("dim_customer", star.customers, attempt)
     wh.write("dim_product", star.products, attempt)
     wh.write("fact_sales", star.fact, attempt)
-    rows = wh.read("fact_sales", spark.createDataFrame([(attempt,)], "attempt string")).count()
+    rows = wh.read("fact_sales", [attempt]).count()
     wh.append_log("load_log", {"loaded_at": now_ntz(), "fact_rows": rows, "status": "SUCCESS"}, attempt)
     return current_star(wh)
+
+
+# Reference SQL (DuckDB): order ids on two or more rows once exact repeats
+# (all columns but src_line, nulls equal) are removed.
+REPEATED_ORDER_IDS_SQL = """
+WITH kept AS (
+    SELECT DISTINCT order_id, customer_name, email, product, category, order_date, quantity, unit_price, amount
+    FROM web_orders
+)
+SELECT order_id, count(*) AS row_count FROM kept GROUP BY order_id HAVING count(*) >= 2
+"""

@@ -269,9 +269,8 @@ def store_warehouse(spark: SparkSession, root: str) -> Warehouse:
 
 
 def current_star(wh: Warehouse) -> StoreStar:
-    latest = (
-        wh.log("load_log").where(F.col("status") == "SUCCESS").orderBy(F.desc("loaded_at"), F.desc("attempt")).limit(1).select("attempt")
-    )
+    log = wh.log("load_log").where(F.col("status") == "SUCCESS")
+    latest = [r[0] for r in log.orderBy(F.desc("loaded_at"), F.desc("attempt")).limit(1).select("attempt").collect()]
     return StoreStar(
         wh.read("Dim_Location", latest), wh.read("Dim_Product", latest), wh.read("Dim_Date", latest), wh.read("Fact_Sales", latest)
     )
@@ -302,3 +301,10 @@ def load_star(spark: SparkSession, raw: DataFrame, root: str, report=print) -> S
         return current_star(wh)
     finally:
         clean.unpersist()
+
+
+# Reference SQL (DuckDB) for the duplicate report, used by the tests.
+DUPLICATE_SALE_IDS_SQL = """
+SELECT count(*) AS raw_rows, count(*) - count(DISTINCT sale_id) AS duplicate_sale_ids
+FROM store_sales_log
+"""

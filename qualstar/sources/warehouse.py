@@ -5,9 +5,8 @@ Plain Parquet has no transactions, so every write of a load goes to its own
 that attempt with status ``SUCCESS`` lands in a log table, which is written
 last. A load that crashes or is killed part-way leaves only invisible
 folders, a retry writes under a fresh attempt, and nothing is ever deleted
-or overwritten in place. Readers semi-join a table's ``attempt`` partition
-column with the committed attempts, which Spark turns into partition
-pruning.
+or overwritten in place. Readers filter a table's ``attempt`` partition
+column to the committed attempts, which Spark turns into partition pruning.
 """
 
 from __future__ import annotations
@@ -65,19 +64,25 @@ class Warehouse:
         """A log table's rows (log rows are visible as soon as written)."""
         return self.read_all(table)
 
-    def committed(self) -> DataFrame:
-        """Attempts committed by a ``SUCCESS`` row in any log table."""
+    def committed(self) -> list[str]:
+        """Attempts committed by a ``SUCCESS`` row in any log table.
+
+        This is table metadata (one entry per committed load, like a table
+        format's snapshot list), so it is collected and used as a static
+        partition filter: readers then prune to committed folders without a
+        join.
+        """
         frames = [self.log(t).where(F.col("status") == "SUCCESS").select(ATTEMPT) for t in self.logs]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out.distinct()
+        return sorted({r[0] for r in out.distinct().collect()})
 
-    def read(self, table: str, attempts: DataFrame | None = None) -> DataFrame:
+    def read(self, table: str, attempts: Sequence[str] | None = None) -> DataFrame:
         """The visible rows of ``table``: those of committed attempts (or of
         the given ``attempts``), without the ``attempt`` column."""
-        attempts = self.committed() if attempts is None else attempts.select(ATTEMPT).distinct()
-        return self.read_all(table).join(attempts, ATTEMPT, "left_semi").drop(ATTEMPT)
+        attempts = self.committed() if attempts is None else list(attempts)
+        return self.read_all(table).where(F.col(ATTEMPT).isin(attempts)).drop(ATTEMPT)
 
     def write(self, table: str, df: DataFrame, attempt: str) -> None:
         """Write rows of ``table`` for one attempt (invisible until committed)."""
