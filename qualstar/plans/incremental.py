@@ -10,15 +10,16 @@ versions of loaded orders are ignored). The batch's run-log row is written
 last and is its commit: until it exists, nothing the batch wrote is visible,
 so a load killed at any point can simply be started again.
 
-Batches run one after another because each reads the fact left by the ones
-before; the work inside a batch is ordinary distributed DataFrame work.
+Batches take effect one after another in name order, each against the
+warehouse left by the ones before, through in-order commits; the work
+itself is planned for all pending batches at once (see :func:`load_batches`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -35,6 +36,7 @@ from qualstar.functions.numbers import parse_decimal, round_cents, sum_cents
 from qualstar.functions.text import sentence_case, strip
 from qualstar.operators.dedup import merge_latest
 from qualstar.operators.numbering import number_rows
+from qualstar.session import remove_own_folder, scratch_path
 from qualstar.sources.csv import export_csv
 from qualstar.sources.warehouse import ATTEMPT, Warehouse, new_attempt, now_ntz
 
@@ -129,10 +131,9 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
 def _seed(wh: Warehouse, table: str, master: DataFrame, id_col: str, key: str) -> DataFrame:
     if wh.read(table).isEmpty():
         attempt = new_attempt()
-        obs = Observation(f"seed_{table}")
         numbered = number_rows(master, [id_col], key)
-        wh.write(table, numbered.observe(obs, F.count(F.lit(1)).alias("n")), attempt)
-        row = {"table_name": table, "seeded_at": now_ntz(), "rows": obs.get["n"], "status": "SUCCESS"}
+        wh.write(table, numbered, attempt)
+        row = {"table_name": table, "seeded_at": now_ntz(), "rows": wh.read(table, [attempt]).count(), "status": "SUCCESS"}
         wh.append_log("seed_log", row, attempt)
     return wh.read(table)
 
@@ -166,7 +167,7 @@ def visible_quarantine(wh: Warehouse) -> DataFrame:
     """
     runs = _committed_runs(wh)
     latest = runs.groupBy("batch_name").agg(F.max_by(ATTEMPT, "run_id").alias(ATTEMPT))
-    rows = wh.read("quarantine", [r[0] for r in latest.collect()])
+    rows = wh.read("quarantine", [r[ATTEMPT] for r in latest.collect()])
     return number_rows(rows, ["source_batch", "src_line"], "quarantine_id")
 
 
@@ -276,6 +277,20 @@ def date_rows(merged: DataFrame) -> DataFrame:
     )
 
 
+def date_rows_by_batch(merged: DataFrame) -> DataFrame:
+    """Date-dimension rows of merged orders, each with the first batch holding the date."""
+    firsts = merged.groupBy(F.to_date("order_ts").alias("__d")).agg(F.min("batch_name").alias("batch_name"))
+    return firsts.select(
+        date_key("__d").alias("date_key"),
+        F.date_format("__d", "yyyy-MM-dd").alias("full_date"),
+        F.dayofmonth("__d").alias("day"),
+        F.month("__d").alias("month"),
+        F.quarter("__d").alias("quarter"),
+        F.year("__d").alias("year"),
+        "batch_name",
+    )
+
+
 def resolve_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Swap natural ids for surrogate keys; a missing member fails the job."""
     c = customers.select("customer_id", "customer_key")
@@ -300,69 +315,135 @@ def next_run_id(wh: Warehouse) -> int:
     return (wh.log("run_log").agg(F.max("run_id")).first()[0] or 0) + 1
 
 
-def load_batch(
+def _first_batch_rows(merged: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the merged row of the first (smallest) batch holding it.
+    Combined map-side, so a key present in every batch costs one row per task."""
+    rest = [c for c in merged.columns if c != key]
+    first = F.min_by(F.struct(*rest), F.col("batch_name")).alias("__first")
+    return merged.groupBy(key).agg(first).select(key, "__first.*")
+
+
+def load_batches(
     wh: Warehouse,
     rows: DataFrame,
-    batch: str,
-    run_id: int | None = None,
+    batches: list[str],
     on_step: Callable[[str, str], None] | None = None,
-) -> dict:
-    """Load one batch's rows; returns its run-log row. The log row is written
-    last and commits everything the batch wrote. ``on_step(batch, step)`` is
-    called between steps (progress reporting). Row counts are observed
-    while the tables are written, so they cost no extra pass."""
+) -> list[dict]:
+    """Load the given batches of ``rows`` in the given order, insert-only;
+    returns their run-log rows.
+
+    Insert-only loading in batch order has an exact set form: an order goes
+    into the fact with its merged row from the first pending batch holding
+    it, unless the fact already has it, and a date joins the date dimension
+    with the first pending batch holding it, unless already there. So one
+    distributed pass validates and merges every pending batch and writes
+    each batch's quarantine rows, new dates and new facts under that batch's
+    own attempt. Then the batches are committed strictly in order, each by
+    its run-log row. After the k-th commit the visible warehouse is exactly
+    the one a batch-by-batch load would leave after k batches; if the job
+    stops before a batch's commit, that batch and the later ones stay
+    invisible and are redone on resume. This reads the growing fact once
+    per load instead of once per batch.
+
+    ``on_step(batch, step)`` is called before (``"written"``) and after
+    (``"committed"``) each batch's commit.
+    """
+    if not batches:
+        return []
     step = on_step or (lambda b, s: None)
+    spark = wh.spark
     started = now_ntz()
-    attempt = new_attempt()
-    run_id = run_id if run_id is not None else next_run_id(wh)
-    checked = None
+    attempts = {b: new_attempt() for b in batches}
+    # One entry per pending batch: small and bounded by the batch list itself.
+    attempt_of = F.create_map(*[x for b, a in attempts.items() for x in (F.lit(b), F.lit(a))])
+    run_id = next_run_id(wh)
+    staging = scratch_path(spark, "retail-staging")
     try:
         visible = wh.committed()
         customers, products = wh.read("dim_customer", visible), wh.read("dim_product", visible)
-        checked = validate(rows, customers, products).persist()
-        rejected = checked.where(~F.col("is_valid")).select(
-            "order_id", "customer_id", "product_id", "reason_code", F.col("batch_name").alias("source_batch"), "src_line"
+        checked = validate(rows.where(F.col("batch_name").isin(batches)), customers, products).persist()
+        try:
+            rejected = checked.where(~F.col("is_valid")).select(
+                "order_id",
+                "customer_id",
+                "product_id",
+                "reason_code",
+                F.col("batch_name").alias("source_batch"),
+                "src_line",
+                attempt_of[F.col("batch_name")].alias(ATTEMPT),
+            )
+            wh.write_attempts("quarantine", rejected)
+            merge_versions(derive(checked.where(F.col("is_valid")))).write.parquet(f"{staging}/merged")
+        finally:
+            checked.unpersist()
+        merged = spark.read.parquet(f"{staging}/merged")
+
+        dates = date_rows_by_batch(merged)
+        new_dates = dates.join(wh.read("dim_date", visible).select("date_key"), "date_key", "left_anti")
+        wh.write_attempts("dim_date", new_dates.withColumn(ATTEMPT, attempt_of[F.col("batch_name")]))
+
+        firsts = _first_batch_rows(merged, "order_id")
+        fresh = firsts.join(wh.read("fact_sales", visible).select("order_id"), "order_id", "left_anti")
+        facts = resolve_keys(fresh, customers, products).select(*FACT_COLUMNS, attempt_of[F.col("batch_name")].alias(ATTEMPT))
+        wh.write_attempts("fact_sales", facts)
+
+        pending = list(attempts.values())
+        counts = (
+            merged.groupBy("batch_name").agg(F.count(F.lit(1)).alias("n")).select(F.lit("valid").alias("kind"), "batch_name", "n")
+            .unionByName(
+                wh.read_all("quarantine").where(F.col(ATTEMPT).isin(pending)).groupBy(F.col("source_batch").alias("batch_name"))
+                .agg(F.count(F.lit(1)).alias("n")).select(F.lit("rejected").alias("kind"), "batch_name", "n")
+            )
+            .unionByName(
+                wh.read_all("fact_sales").where(F.col(ATTEMPT).isin(pending)).groupBy(ATTEMPT)
+                .agg(F.count(F.lit(1)).alias("n"))
+                .select(F.lit("loaded").alias("kind"), F.col(ATTEMPT).alias("batch_name"), "n")
+            )
+            .collect()
         )
-        q_obs = Observation("quarantine")
-        wh.write("quarantine", rejected.observe(q_obs, F.count(F.lit(1)).alias("n")), attempt)
-        step(batch, "quarantine")
-
-        merged = merge_versions(derive(checked.where(F.col("is_valid"))))
-        m_obs = Observation("merged")
-        merged = merged.observe(m_obs, F.count(F.lit(1)).alias("n")).persist()
-        new_dates = date_rows(merged).join(wh.read("dim_date", visible).select("date_key"), "date_key", "left_anti")
-        wh.write("dim_date", new_dates, attempt)
-        step(batch, "dim_date")
-
-        fresh = merged.join(wh.read("fact_sales", visible).select("order_id"), "order_id", "left_anti")
-        facts = resolve_keys(fresh, customers, products).select(*FACT_COLUMNS)
-        f_obs = Observation("facts")
-        wh.write("fact_sales", facts.observe(f_obs, F.count(F.lit(1)).alias("n")), attempt)
-        step(batch, "fact_sales")
-
-        rows_valid, rejected_n = m_obs.get["n"], q_obs.get["n"]
-        log_row = {
+    except BaseException:
+        failed = {"run_id": run_id, "batch_name": batches[0], "started_at": started, "ended_at": now_ntz(), "status": "FAILED"}
+        wh.append_log("run_log", failed, attempts[batches[0]])
+        raise
+    finally:
+        remove_own_folder(spark, staging)
+    by_attempt = {a: b for b, a in attempts.items()}
+    tally: dict[tuple[str, str], int] = {}
+    for r in counts:
+        batch = by_attempt.get(r["batch_name"], r["batch_name"]) if r["kind"] == "loaded" else r["batch_name"]
+        tally[(r["kind"], batch)] = r["n"]
+
+    logged = []
+    for b in batches:
+        try:
+            step(b, "written")
+        except BaseException:
+            failed = {"run_id": run_id, "batch_name": b, "started_at": started, "ended_at": now_ntz(), "status": "FAILED"}
+            wh.append_log("run_log", failed, attempts[b])
+            raise
+        valid, rejected_n = tally.get(("valid", b), 0), tally.get(("rejected", b), 0)
+        row = {
             "run_id": run_id,
-            "batch_name": batch,
+            "batch_name": b,
             "started_at": started,
             "ended_at": now_ntz(),
-            "rows_read": rows_valid + rejected_n,
-            "rows_valid": rows_valid,
+            "rows_read": valid + rejected_n,
+            "rows_valid": valid,
             "rows_rejected": rejected_n,
-            "rows_loaded": f_obs.get["n"],
+            "rows_loaded": tally.get(("loaded", b), 0),
             "status": "SUCCESS",
         }
-        merged.unpersist()
-    except BaseException:
-        failed = {"run_id": run_id, "batch_name": batch, "started_at": started, "ended_at": now_ntz(), "status": "FAILED"}
-        wh.append_log("run_log", failed, attempt)
-        raise
-    finally:
-        if checked is not None:
-            checked.unpersist()
-    wh.append_log("run_log", log_row, attempt)
-    step(batch, "committed")
-    return log_row
+        wh.append_log("run_log", row, attempts[b])
+        step(b, "committed")
+        logged.append(row)
+        run_id += 1
+        started = now_ntz()
+    return logged
+
+
+def load_batch(wh: Warehouse, rows: DataFrame, batch: str, on_step: Callable[[str, str], None] | None = None) -> dict:
+    """Load a single batch; returns its run-log row."""
+    return load_batches(wh, rows, [batch], on_step)[0]
 
 
 def batch_names(order_batches: DataFrame) -> list[str]:
@@ -396,14 +477,7 @@ def run_incremental(
     seed_customers(wh, customer_master)
     seed_products(wh, product_master)
     done = committed_batches(wh) if resume else set()
-    run_id = next_run_id(wh)
-    for b in batch_names(order_batches):
-        if b in done:
-            continue
-        try:
-            load_batch(wh, order_batches.where(F.col("batch_name") == F.lit(b)), b, run_id, on_step)
-        finally:
-            run_id += 1
+    load_batches(wh, order_batches, [b for b in batch_names(order_batches) if b not in done], on_step)
     if export_dir:
         export_csv(visible_quarantine(wh).select(*QUARANTINE_COLUMNS), f"{export_dir.rstrip('/')}/quarantine")
         export_csv(run_log(wh), f"{export_dir.rstrip('/')}/pipeline_run_log")

@@ -29,6 +29,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created in this run
+    (through Hadoop's file system API, so it works on any shared store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def local_session(app: str = "qualstar", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the library expects: UTC, ANSI on,
     adaptive execution (skew-join splitting and runtime broadcast choice) on."""

@@ -49,11 +49,16 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def init(self) -> None:
-        """Create every missing table as an empty folder with its schema;
-        existing tables and rows are left alone."""
-        for table, schema in self.schemas.items():
-            empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("ignore").parquet(f"{self.path(table)}/{ATTEMPT}=init")
+        """Create every missing table as an empty folder (its schema is
+        declared in code); existing tables and rows are left alone. Uses
+        Hadoop's file system API, so no Spark job runs."""
+        sc = self.spark.sparkContext
+        conf = sc._jsc.hadoopConfiguration()
+        for table in self.schemas:
+            path = sc._jvm.org.apache.hadoop.fs.Path(self.path(table))
+            fs = path.getFileSystem(conf)
+            if not fs.exists(path):
+                fs.mkdirs(path)
 
     def read_all(self, table: str) -> DataFrame:
         """Every row of every attempt, committed or not, with ``attempt``."""
@@ -90,10 +95,16 @@ class Warehouse:
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         out.write.mode("errorifexists").parquet(f"{self.path(table)}/{ATTEMPT}={attempt}")
 
+    def write_attempts(self, table: str, df: DataFrame) -> None:
+        """Write rows of ``table`` for several attempts at once: ``df`` carries
+        an ``attempt`` column and each attempt gets its own folder (invisible
+        until committed). Existing folders are never touched."""
+        schema = self.schemas[table]
+        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], F.col(ATTEMPT))
+        out.write.mode("append").partitionBy(ATTEMPT).parquet(self.path(table))
+
     def append_log(self, table: str, row: Mapping[str, object], attempt: str) -> None:
         """Write one log row for ``attempt``; with status ``SUCCESS`` this is the commit."""
         schema = self.schemas[table]
-        values = tuple(row.get(f.name) for f in schema.fields)
-        self.spark.createDataFrame([values], schema).write.mode("errorifexists").parquet(
-            f"{self.path(table)}/{ATTEMPT}={attempt}"
-        )
+        one = self.spark.range(1).select(*[F.lit(row.get(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
+        one.coalesce(1).write.mode("errorifexists").parquet(f"{self.path(table)}/{ATTEMPT}={attempt}")

@@ -14,12 +14,11 @@ batches it had already committed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from qualstar.plans.incremental import (
     committed_batches,
-    load_batch,
+    load_batches,
     open_warehouse,
     seed_customers,
     seed_products,
@@ -36,10 +35,7 @@ def _handler(wh: Warehouse):
     def handle(micro: DataFrame, epoch_id: int) -> None:
         names = [r[0] for r in micro.select("batch_name").distinct().orderBy("batch_name").collect()]
         done = committed_batches(wh)
-        for b in names:
-            if b in done:
-                continue
-            load_batch(wh, micro.where(F.col("batch_name") == F.lit(b)), b)
+        load_batches(wh, micro, [b for b in names if b not in done])
 
     return handle
 
