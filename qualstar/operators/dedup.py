@@ -39,11 +39,17 @@ def version_order(version: str, *tiebreak: str) -> Column:
 
 
 def merge_latest(
-    df: DataFrame, keys: Sequence[str], values: Sequence[str], version: str, tiebreak: Sequence[str]
+    df: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    version: str,
+    tiebreak: Sequence[str],
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per key; every value column independently takes its last
     non-null value in version order, so a merged row can mix versions.
-    ``version`` itself becomes the largest non-null version."""
+    ``version`` itself becomes the largest non-null version. ``extra``
+    aggregates are computed in the same pass."""
     order = version_order(version, *tiebreak)
     aggs = [last_non_null(c, order).alias(c) for c in values]
-    return df.groupBy(*keys).agg(*aggs, F.max(version).alias(version))
+    return df.groupBy(*keys).agg(*aggs, F.max(version).alias(version), *extra)

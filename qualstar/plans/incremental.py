@@ -252,16 +252,17 @@ def merge_versions(valid_orders: DataFrame) -> DataFrame:
 
 def latest_state(valid_orders: DataFrame) -> DataFrame:
     """Latest known state of every order across all batches, with the first
-    and last batch holding a valid version and the number of versions."""
+    and last batch holding a valid version and the number of versions; one
+    aggregation per order."""
     keyed = valid_orders.where(F.col("order_id").isNotNull())
     values = [c for c in MERGED_VALUES if c != "date_key"]
-    merged = merge_latest(keyed, ["order_id"], values, "updated_at", ["batch_name", "src_line"])
-    spans = keyed.groupBy("order_id").agg(
+    spans = [
         F.min("batch_name").alias("first_batch"),
         F.max("batch_name").alias("last_batch"),
         F.count(F.lit(1)).alias("versions"),
-    )
-    return merged.join(spans, "order_id").select("order_id", *values, "updated_at", "first_batch", "last_batch", "versions")
+    ]
+    merged = merge_latest(keyed, ["order_id"], values, "updated_at", ["batch_name", "src_line"], extra=spans)
+    return merged.select("order_id", *values, "updated_at", "first_batch", "last_batch", "versions")
 
 
 def date_rows(merged: DataFrame) -> DataFrame:
