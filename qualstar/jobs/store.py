@@ -66,3 +66,7 @@ def region_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.product_category_conflicts(_raw(spark, data_dir))
+
+
+def sales_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.sales_by_region_month(_star(spark, data_dir))

@@ -227,6 +227,23 @@ def top_branch_products(star: StoreStar, k: int = 10) -> DataFrame:
     )
 
 
+def sales_by_region_month(star: StoreStar) -> DataFrame:
+    """Monthly sales per region and product category in the store star:
+    sales (fact rows), quantity and cents-exact total, for trend reporting
+    beside the top-ten view."""
+    return (
+        star.fact.join(star.locations.select("store_code", "region"), "store_code")
+        .join(star.products.select("product_id", "category"), "product_id")
+        .join(star.dates.select("date_id", "year", "month"), "date_id")
+        .groupBy("region", "category", "year", "month")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("sales"),
+            F.sum("quantity").cast("long").alias("total_quantity"),
+            sum_cents("total_amount").alias("total_sales_baht"),
+        )
+    )
+
+
 def duplicate_sale_ids(raw: DataFrame) -> DataFrame:
     """Raw row count and rows repeating an earlier sale id."""
     return raw.agg(

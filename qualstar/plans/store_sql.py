@@ -115,3 +115,11 @@ WITH r AS (SELECT {_label('product_name', 'Unknown')} AS product_name, {_label('
 SELECT product_name, count(DISTINCT category) AS category_count, list_sort(list(DISTINCT category)) AS categories
 FROM r GROUP BY product_name HAVING count(DISTINCT category) >= 2
 """
+
+SALES_BY_REGION_MONTH_SQL = f"""
+WITH f AS ({FACT_SALES_SQL}), l AS ({DIM_LOCATION_SQL}), p AS ({DIM_PRODUCT_SQL}), d AS ({DIM_DATE_SQL})
+SELECT l.region, p.category, d.year, d.month, count(*) AS sales, sum(f.quantity) AS total_quantity,
+    CAST(sum(CAST(f.total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_sales_baht
+FROM f JOIN l ON f.store_code = l.store_code JOIN p ON f.product_id = p.product_id JOIN d ON f.date_id = d.date_id
+GROUP BY l.region, p.category, d.year, d.month
+"""

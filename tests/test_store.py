@@ -22,6 +22,7 @@ CASES = [
     ("stage_counts", store.stage_counts, store_sql.STAGE_COUNTS_SQL),
     ("region_conflicts", store.region_conflicts, store_sql.REGION_CONFLICTS_SQL),
     ("product_category_conflicts", store.product_category_conflicts, store_sql.PRODUCT_CATEGORY_CONFLICTS_SQL),
+    ("sales_by_region_month", store.sales_by_region_month, store_sql.SALES_BY_REGION_MONTH_SQL),
 ]
 
 
