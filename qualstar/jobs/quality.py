@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from qualstar.functions.numbers import parse_decimal
 from qualstar.operators import profile

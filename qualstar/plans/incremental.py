@@ -17,7 +17,7 @@ itself is planned for all pending batches at once (see :func:`load_batches`).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,7 +1,6 @@
 """Data-quality job: each stage against reference SQL, plus edge cases on
 small rows built here."""
 
-import datetime as dt
 
 import pytest
 
