@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from qualstar.functions.dates import shop_order_date
 from qualstar.functions.numbers import parse_money, sum_cents
 from qualstar.functions.text import strip, title_case
+from qualstar.operators.constraints import assert_no_violations, foreign_key_violations, table_violations
 from qualstar.operators.dedup import dedup_exact
 from qualstar.operators.numbering import number_rows
 from qualstar.sources.warehouse import Warehouse, new_attempt, now_ntz
@@ -165,11 +166,34 @@ def current_star(wh: Warehouse) -> ShopStar:
     )
 
 
+def key_violations(star: ShopStar) -> DataFrame:
+    """Primary, unique and foreign key violations of the shop star, as
+    (table_name, rule, violations) rows."""
+    parts = [
+        table_violations(star.customers, "dim_customer", "customer_id", ["customer_name", "email"]),
+        table_violations(star.products, "dim_product", "product_id", ["product", "category"]),
+        table_violations(star.fact, "fact_sales", "transaction_id", ["customer_id", "product_id", "amount"]),
+        foreign_key_violations(star.fact, "fact_sales", "fk_customer", "customer_id", star.customers, "customer_id"),
+        foreign_key_violations(star.fact, "fact_sales", "fk_product", "product_id", star.products, "product_id"),
+        star.customers.groupBy("customer_name", "email").count().where("count > 1").agg(
+            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("violations")
+        ).select(F.lit("dim_customer").alias("table_name"), F.lit("unique").alias("rule"), "violations"),
+        star.products.groupBy("product", "category").count().where("count > 1").agg(
+            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("violations")
+        ).select(F.lit("dim_product").alias("table_name"), F.lit("unique").alias("rule"), "violations"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def load_star(spark: SparkSession, raw: DataFrame, root: str) -> ShopStar:
     """Full refresh: build the star, write both dimensions, then the fact,
-    then commit all three at once with a log row. If cleaning fails (an
-    unreadable price or date) nothing is committed and the previous tables
-    stay the visible ones. Returns the star as now stored."""
+    check keys on what was written, then commit all three at once with a
+    log row. If cleaning fails (an unreadable price or date) or a key check
+    fails, nothing is committed and the previous tables stay the visible
+    ones. Returns the star as now stored."""
     wh = shop_warehouse(spark, root)
     wh.init()
     star = build_star(raw)
@@ -177,7 +201,9 @@ def load_star(spark: SparkSession, raw: DataFrame, root: str) -> ShopStar:
     wh.write("dim_customer", star.customers, attempt)
     wh.write("dim_product", star.products, attempt)
     wh.write("fact_sales", star.fact, attempt)
-    rows = wh.read("fact_sales", [attempt]).count()
+    written = ShopStar(*(wh.read(t, [attempt]) for t in ("dim_customer", "dim_product", "fact_sales")))
+    assert_no_violations(key_violations(written))
+    rows = written.fact.count()
     wh.append_log("load_log", {"loaded_at": now_ntz(), "fact_rows": rows, "status": "SUCCESS"}, attempt)
     return current_star(wh)
 

@@ -302,7 +302,11 @@ def load_star(spark: SparkSession, raw: DataFrame, root: str, report=print) -> S
         star = build_star(clean)
         star = StoreStar(*(t.checkpoint(eager=True) for t in (star.locations, star.products, star.dates, star.fact)))
         counts = {r["stage"]: r["row_count"] for r in stage_counts(raw, clean, star).collect()}
-        report(f"store load counts: {counts}")
+        report(
+            f"store load: {counts['raw']} raw rows, {counts['raw'] - counts['deduplicated']} repeated sale ids, "
+            f"{counts['valid']} valid sales; tables: Dim_Location {counts['locations']}, "
+            f"Dim_Product {counts['products']}, Dim_Date {counts['dates']}, Fact_Sales {counts['facts']}"
+        )
         assert_no_violations(constraint_violations(star))
         wh = store_warehouse(spark, root)
         wh.init()

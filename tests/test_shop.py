@@ -86,3 +86,12 @@ def test_numbering_is_stable_under_repartitioning(spark):
     assert a == b
     ids = sorted(r[0] for r in a)
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_key_checks_catch_a_broken_star(spark):
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/web_orders.parquet")
+    star = shop_plan.build_star(raw)
+    assert all(r["violations"] == 0 for r in shop_plan.key_violations(star).collect())
+    broken = shop_plan.ShopStar(star.customers.unionByName(star.customers.limit(1)), star.products, star.fact)
+    bad = {(r["table_name"], r["rule"]): r["violations"] for r in shop_plan.key_violations(broken).collect()}
+    assert bad[("dim_customer", "primary_key")] == 1 and bad[("dim_customer", "unique")] == 1
