@@ -27,9 +27,12 @@ def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int
 
     Minimum-label propagation over the bipartite node-link graph: each round
     gives every link the smallest label of its nodes and every node the
-    smallest label of its links, until no label changes. Both steps are
-    grouped aggregations, and the label table is checkpointed every round so
-    the lineage stays one round deep. Returns (node, cluster_id,
+    smallest label of its links, then lets every node jump to its label's
+    own label (labels are node ids of the same cluster, so this only
+    shortens paths). Jumping makes the number of rounds grow with the
+    logarithm of the longest chain rather than its length. All steps are
+    grouped aggregations or joins, and the label table is checkpointed every
+    round so the lineage stays one round deep. Returns (node, cluster_id,
     cluster_size); a node without links is its own cluster.
     """
     checkpoint_root(edges.sparkSession)
@@ -39,13 +42,18 @@ def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int
     for _ in range(max_rounds):
         link_label = pairs.join(labels, node).groupBy(link).agg(F.min("__label").alias("__ll"))
         node_label = pairs.join(link_label, link).groupBy(node).agg(F.min("__ll").alias("__nl"))
+        spread = labels.join(node_label, node, "left").select(
+            node, "__label", F.least("__label", F.coalesce("__nl", F.col("__label"))).alias("__new")
+        )
+        parents = spread.select(F.col(node).alias("__new"), F.col("__new").alias("__jump"))
         updated = (
-            labels.join(node_label, node, "left")
+            spread.join(parents, "__new", "left")
             .select(
                 node,
-                F.least("__label", F.coalesce("__nl", F.col("__label"))).alias("__label"),
-                (F.coalesce(F.col("__nl") < F.col("__label"), F.lit(False))).alias("__changed"),
+                F.least("__new", F.coalesce("__jump", F.col("__new"))).alias("__next"),
+                "__label",
             )
+            .select(node, F.col("__next").alias("__label"), (F.col("__next") < F.col("__label")).alias("__changed"))
             .checkpoint(eager=True)
         )
         labels = updated.drop("__changed")

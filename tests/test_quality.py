@@ -142,3 +142,44 @@ def test_approximations_within_allowed_error(spark):
         ranks = [i + 1 for i, x in enumerate(amounts) if x == v]
         assert any(abs(r - p * n) <= 0.01 * n for r in ranks)
     assert b["iqr"] == pytest.approx(b["q3"] - b["q1"])
+
+
+def test_identity_clusters_long_chain(spark):
+    # A chain of customers, each sharing one email with the next, made up for the test.
+    n = 40
+    rows = []
+    for i in range(n):
+        rows.append((2 * i, f"C{i:03d}", f"e{i}"))
+        rows.append((2 * i + 1, f"C{i:03d}", f"e{i + 1}"))
+    rows.append((999, "Z", "lonely"))
+    df = spark.createDataFrame(rows, "src_line bigint, customer_id string, customer_email string")
+    got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in q.identity_clusters(df).collect()}
+    assert all(got[f"C{i:03d}"] == ("C000", n) for i in range(n))
+    assert got["Z"] == ("Z", 1)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_identity_clusters_match_union_find(spark, scale):
+    d = data_dir(scale)
+    got = {r[0]: (r[1], r[2]) for r in quality.identity_clusters(spark, d).collect()}
+    rows = duck(d).execute(f"SELECT customer_id, customer_email FROM ({q.READ_RAW_SQL})").fetchall()
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for c, e in rows:
+        parent.setdefault(("c", c), ("c", c))
+        if e is not None:
+            parent.setdefault(("e", e), ("e", e))
+            a, b = find(("c", c)), find(("e", e))
+            if a != b:
+                parent[a] = b
+    groups = {}
+    for c, _ in rows:
+        groups.setdefault(find(("c", c)), set()).add(c)
+    want = {c: (min(m), len(m)) for m in groups.values() for c in m}
+    assert got == want
