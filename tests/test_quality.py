@@ -183,3 +183,21 @@ def test_identity_clusters_match_union_find(spark, scale):
         groups.setdefault(find(("c", c)), set()).add(c)
     want = {c: (min(m), len(m)) for m in groups.values() for c in m}
     assert got == want
+
+
+def test_report_agrees_with_the_stage_queries(spark):
+    d = data_dir("sf0.01")
+    rep = {r["metric"]: (r["before_cleaning"], r["after_cleaning"]) for r in quality.quality_report(spark, d).collect()}
+    assert len(rep) == 8
+    dup = quality.duplicate_counts(spark, d).first()
+    assert rep["Total Rows"][0] == dup["total_rows"]
+    assert rep["Exact Duplicate Rows"] == (dup["duplicate_rows"], 0)
+    assert rep["Total Rows"][1] == quality.dedup_exact(spark, d).count()
+    missing = {r["column_name"]: r["missing_count"] for r in quality.profile_missing(spark, d).collect()}
+    assert rep["Missing Customer Email"] == (missing["customer_email"], 0)
+    assert rep["Invalid Order Dates"][0] == quality.resolve_order_dates(spark, d).where("is_order_date_imputed").count()
+    late = {r["status"]: r["row_count"] for r in quality.timeliness_summary(spark, d).collect()}
+    assert rep["Late Data Loads (>24h)"][1] == late.get("Late (> 24 hrs)", 0)
+    capped = quality.outliers(spark, d).where("transaction_amount <> transaction_amount_before_cap").count()
+    assert rep["Outliers Capped (Non-Promo)"] == (0, capped)
+    assert rep["Mismatched Transaction Amounts"][1] == 0
