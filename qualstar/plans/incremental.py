@@ -128,26 +128,28 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return wh
 
 
-def _seed(wh: Warehouse, table: str, master: DataFrame, id_col: str, key: str) -> DataFrame:
+def _seed(wh: Warehouse, table: str, master: DataFrame, id_col: str, key: str) -> None:
+    """Write the numbered master rows as ``table`` when it has no visible rows."""
     if wh.read(table).isEmpty():
         attempt = new_attempt()
         numbered = number_rows(master, [id_col], key)
         wh.write(table, numbered, attempt)
         row = {"table_name": table, "seeded_at": now_ntz(), "rows": wh.read(table, [attempt]).count(), "status": "SUCCESS"}
         wh.append_log("seed_log", row, attempt)
-    return wh.read(table)
 
 
 def seed_customers(wh: Warehouse, customer_master: DataFrame) -> DataFrame:
     """Seed the customer dimension once, when it is empty: master rows copied
     unchanged, keyed 1..n in customer_id order. Returns the dimension."""
-    return _seed(wh, "dim_customer", customer_master, "customer_id", "customer_key")
+    _seed(wh, "dim_customer", customer_master, "customer_id", "customer_key")
+    return wh.read("dim_customer")
 
 
 def seed_products(wh: Warehouse, product_master: DataFrame) -> DataFrame:
     """Seed the product dimension once, when it is empty, independently of
     the customer dimension. Returns the dimension."""
-    return _seed(wh, "dim_product", product_master, "product_id", "product_key")
+    _seed(wh, "dim_product", product_master, "product_id", "product_key")
+    return wh.read("dim_product")
 
 
 def run_log(wh: Warehouse) -> DataFrame:
@@ -475,8 +477,8 @@ def run_incremental(
     ``export_dir`` the quarantine and run log are exported as CSV at the end.
     """
     wh = open_warehouse(spark, root)
-    seed_customers(wh, customer_master)
-    seed_products(wh, product_master)
+    _seed(wh, "dim_customer", customer_master, "customer_id", "customer_key")
+    _seed(wh, "dim_product", product_master, "product_id", "product_key")
     done = committed_batches(wh) if resume else set()
     load_batches(wh, order_batches, [b for b in batch_names(order_batches) if b not in done], on_step)
     if export_dir:
