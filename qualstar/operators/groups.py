@@ -22,42 +22,50 @@ def multi_valued_keys(df: DataFrame, key: str, value: str, count_col: str, list_
     return pairs.groupBy(key).agg(*aggs).where(F.col(count_col) >= 2)
 
 
-def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int = 100) -> DataFrame:
-    """Cluster ``node`` values linked through shared ``link`` values.
-
-    Minimum-label propagation over the bipartite node-link graph: each round
-    gives every link the smallest label of its nodes and every node the
-    smallest label of its links, then lets every node jump to its label's
-    own label (labels are node ids of the same cluster, so this only
-    shortens paths). Jumping makes the number of rounds grow with the
-    logarithm of the longest chain rather than its length. All steps are
-    grouped aggregations or joins, and the label table is checkpointed every
-    round so the lineage stays one round deep. Returns (node, cluster_id,
-    cluster_size); a node without links is its own cluster.
+def component_labels(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of the undirected graph whose links are the rows of ``pairs``.
+
+    Alternates two steps until the links stop changing: every node hands its larger
+    neighbours to its smallest neighbour, then its smaller ones. The links turn into one
+    star around the smallest node of each component, in few rounds even on long chains.
+    A node's minimum is a grouped aggregation and the links are joined to it, so a node
+    with very many neighbours is never gathered. Returns (node, component) for every node
+    that has a link to another; component is the smallest node of its component.
     """
-    checkpoint_root(edges.sparkSession)
-    nodes = edges.select(node).where(F.col(node).isNotNull()).distinct()
-    pairs = edges.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct().checkpoint(eager=True)
-    labels = nodes.select(node, F.col(node).alias("__label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        link_label = pairs.join(labels, node).groupBy(link).agg(F.min("__label").alias("__ll"))
-        node_label = pairs.join(link_label, link).groupBy(node).agg(F.min("__ll").alias("__nl"))
-        spread = labels.join(node_label, node, "left").select(
-            node, "__label", F.least("__label", F.coalesce("__nl", F.col("__label"))).alias("__new")
-        )
-        parents = spread.select(F.col(node).alias("__new"), F.col("__new").alias("__jump"))
-        updated = (
-            spread.join(parents, "__new", "left")
-            .select(
-                node,
-                F.least("__new", F.coalesce("__jump", F.col("__new"))).alias("__next"),
-                "__label",
-            )
-            .select(node, F.col("__next").alias("__label"), (F.col("__next") < F.col("__label")).alias("__changed"))
-            .checkpoint(eager=True)
-        )
-        labels = updated.drop("__changed")
-        if updated.where("__changed").isEmpty():
+    checkpoint_root(pairs.sparkSession)
+
+    def stored(links: DataFrame) -> tuple[DataFrame, tuple]:
+        kept = links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+        kept = kept.checkpoint(eager=True)
+        return kept, tuple(kept.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+    links, state = stored(pairs.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u is not null and v is not null"))
+    while True:
+        both = links.union(links.select("v", "u"))
+        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        larger = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links, _ = stored(larger)
+        smallest = links.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = links.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links, now = stored(smaller.union(smallest))
+        if now == state:
             break
-    sizes = labels.groupBy("__label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "__label").select(node, F.col("__label").alias("cluster_id"), "cluster_size")
+        state = now
+    roots = links.select("v").distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots.select("v", "v"))
+
+
+def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
+    """Cluster ``node`` values linked through shared ``link`` values, over any number of steps.
+
+    The nodes that share a link value are all tied to the smallest of them, which joins the
+    same nodes with as many ties as there are rows. Returns (node, cluster_id, cluster_size),
+    where cluster_id is the cluster's smallest node; a node without links is its own cluster.
+    """
+    nodes = edges.select(node).where(F.col(node).isNotNull()).distinct()
+    shared = edges.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct()
+    first = shared.groupBy(link).agg(F.min(node).alias("__first"))
+    labels = component_labels(shared.join(first, link), node, "__first").withColumnRenamed("node", node)
+    clustered = nodes.join(labels, node, "left").select(node, F.coalesce("component", node).alias("cluster_id"))
+    sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clustered.join(sizes, "cluster_id").select(node, "cluster_id", "cluster_size")
