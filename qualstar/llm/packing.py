@@ -10,12 +10,14 @@ the emptier bins into the fuller ones until some are empty.
 from __future__ import annotations
 
 import os
+import string
 from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -29,25 +31,63 @@ END_ID = 1
 #: Pieces packed together; a group leaves about one sequence partly empty.
 GROUP_PIECES = 30_000
 _TOKENIZER = "word_bpe_49k.json"
-_CACHED_WORDS = 500_000
+#: Words that a worker process remembers, give or take those of one batch.
+_CACHED_WORDS = 1_000_000
+_BATCH_CHARS = 1 << 21
 
 
-class WordIds(dict):
-    """Ids of a word as little-endian 32-bit integers, remembered per word. The tokenizer drops
-    white space and never joins what it separates, so words can be encoded one by one."""
+class WordIds:
+    """Ids of words as little-endian 32-bit integers, remembered per word.
+
+    The tokenizer drops white space and never joins what it separates, so words can be encoded
+    one by one. It also keeps letters apart from punctuation and gives each run of letters an id
+    that ends it, so new words are encoded many at a time without what trails them.
+    """
 
     def __init__(self, path: str):
-        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= 40:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-                self[""] = b""
-            self[word] = ids
-        return ids
+        self.words: dict[str, bytes] = {}
+        self.letters: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn_letters(self, runs: list[str]) -> None:
+        for k in range(0, len(runs), 1000):
+            part = runs[k : k + 1000]
+            ids = self._encode(" ".join(part))
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(part):
+                held, stops = ids.tobytes(), (4 * ends).tolist()
+                self.letters.update((run, held[a:b]) for run, a, b in zip(part, [0, *stops], stops))
+            else:  # a letter that lower case turns into more than letters
+                self.letters.update((run, self._encode(run).tobytes()) for run in part)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.words) > _CACHED_WORDS:
+            self.words.clear()
+        if len(self.letters) > _CACHED_WORDS:
+            self.letters.clear()
+        new = set().union(*split).difference(self.words)
+        parts = {}
+        for word in new:
+            run = word.rstrip(string.punctuation)
+            if run.isalpha():
+                parts[word] = run.lower() if run.isascii() else run, word[len(run) :]
+        self._learn_letters(list({run for run, _ in parts.values()}.difference(self.letters)))
+        tails = {tail: self._encode(tail).tobytes() for tail in {tail for _, tail in parts.values()}}
+        for word in new:
+            if word in parts:
+                run, tail = parts[word]
+                self.words[word] = self.letters[run] + tails[tail]
+            else:
+                self.words[word] = self._encode(word).tobytes()
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 _word_ids: dict[str, WordIds] = {}
@@ -67,19 +107,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
             _word_ids[tokenizer] = WordIds(tokenizer)
         words = _word_ids[tokenizer]
         for batch in batches:
-            rows, held = [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                plain = (text.as_py() or "").replace("\n", " ").replace("\t", " ")
-                ids = b"".join(map(words.__getitem__, plain.split(" "))) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
-                held += len(ids)
-                if held > 1 << 24:
-                    yield _pieces(rows)
-                    rows, held = [], 0
-            if rows:
-                yield _pieces(rows)
+            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
+            ends = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False))
+            low = 0
+            while low < len(doc_ids):
+                done = ends[low - 1] if low else 0
+                high = max(low + 1, int(np.searchsorted(ends, done + _BATCH_CHARS)))
+                encoded = words.encode([text or "" for text in texts[low:high].to_pylist()])
+                yield _pieces(
+                    [
+                        (doc_id, piece, at // 4, len(ids[at : at + 4 * capacity]) // 4, ids[at : at + 4 * capacity])
+                        for doc_id, ids in zip(doc_ids[low:high], (ids + end for ids in encoded))
+                        for piece, at in enumerate(range(0, len(ids), 4 * capacity))
+                    ]
+                )
+                low = high
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -12,7 +12,7 @@ from qualstar.llm import packing
 def test_round_trip_on_documents(spark):
     """Every piece holds the ids of its place, and sequences are gapless, within bounds and few."""
     docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").select("doc_id", "text")
-    odd = [(-1, None), (-2, ""), (-3, " \n "), (-4, "áb<|endoftext|>C d\te  f\r\ng it's x́ y"), (-5, "long " * 9000)]
+    odd = [(-1, None), (-2, ""), (-3, " \n "), (-4, "áb<|endoftext|>C d\te  f\r\ng it's x́ y"), (-5, "long " * 9000), (-6, "İstanbul ΟΔΟΣ οδος, ﬁn don't. 'tis l'été,' a,,b ½ x² 第一 end|")]
     docs = docs.union(spark.createDataFrame(odd, docs.schema))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     wanted = {r.doc_id: tokenizer.encode(r.text or "", add_special_tokens=False).ids + [1] for r in docs.collect()}
