@@ -172,6 +172,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = 75) -> Da
         .where("hub < set_key")
         .select("hub", "set_key")
         .distinct()
+        .checkpoint()
     )
     members = meets.union(meets.select("hub", "hub").distinct())
     members = members.join(keys, "set_key").select("hub", "doc_id").checkpoint()
