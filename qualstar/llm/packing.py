@@ -13,6 +13,7 @@ import os
 import string
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ END_ID = 1
 GROUP_PIECES = 30_000
 _TOKENIZER = "word_bpe_49k.json"
 #: Words that a worker process remembers, give or take those of one batch.
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 1_600_000
 _BATCH_CHARS = 1 << 21
 
 
@@ -53,7 +54,7 @@ class WordIds:
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn_letters(self, runs: list[str]) -> None:
         for k in range(0, len(runs), 1000):
@@ -68,12 +69,15 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.words) > _CACHED_WORDS:
             self.words.clear()
         if len(self.letters) > _CACHED_WORDS:
             self.letters.clear()
-        new = set().union(*split).difference(self.words)
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        words = list(chain.from_iterable(split))
+        found = list(map(self.words.get, words))
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        new = {words[k] for k in missing}
         parts = {}
         for word in new:
             run = word.rstrip(string.punctuation)
@@ -87,7 +91,10 @@ class WordIds:
                 self.words[word] = self.letters[run] + tails[tail]
             else:
                 self.words[word] = self._encode(word).tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        for k in missing:
+            found[k] = self.words[words[k]]
+        ends = list(accumulate(map(len, split)))
+        return [b"".join(found[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 _word_ids: dict[str, WordIds] = {}
