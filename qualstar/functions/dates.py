@@ -45,7 +45,9 @@ def parse_timestamp(c: Column | str, formats: Sequence[tuple[str, str]]) -> Colu
     c = _col(c)
     parts = []
     for shape, fmt in formats:
-        if _has_time(fmt):
+        if _has_time(fmt) and fmt.startswith("yyyy-MM-dd"):
+            parsed = c.try_cast("timestamp_ntz")  # never passes through the session's time zone
+        elif _has_time(fmt):
             parsed = F.call_function("try_to_timestamp", c, F.lit(fmt)).cast("timestamp_ntz")
         else:
             parsed = F.call_function("try_to_date", c, F.lit(fmt)).cast("timestamp_ntz")

@@ -42,10 +42,10 @@ def round_cents(c: Column | str) -> Column:
 
 def parse_money(c: Column | str) -> Column:
     """Read a money text: drop the baht sign and thousands separators, strip,
-    then read a number. Any other text raises an error, failing the job;
+    then read a plain decimal number. Any other text raises an error, failing the job;
     null stays null."""
     text = strip(F.translate(_col(c), "\u0e3f,", ""))
-    value = text.try_cast("double")
+    value = F.when(text.rlike(DECIMAL_SHAPE), text.cast("double"))
     failed = F.raise_error(F.concat(F.lit("unreadable amount: "), _col(c))).cast("double")
     return F.when(_col(c).isNull(), F.lit(None).cast("double")).otherwise(F.coalesce(value, failed))
 

@@ -197,7 +197,7 @@ def validate(rows: DataFrame, customer_ids: DataFrame, product_ids: DataFrame) -
     cust = customer_ids.select(F.col("customer_id").alias("__cid")).distinct()
     prod = product_ids.select(F.col("product_id").alias("__pid")).distinct()
     df = (
-        rows.join(discount_absent(rows), "batch_name", "left")
+        rows.join(F.broadcast(discount_absent(rows)), "batch_name", "left")  # one row for each batch
         .join(cust, F.col("customer_id") == F.col("__cid"), "left")
         .join(prod, F.col("product_id") == F.col("__pid"), "left")
     )

@@ -157,8 +157,9 @@ def prepared(raw: DataFrame) -> DataFrame:
 
 def dedup_transactions(raw: DataFrame) -> DataFrame:
     """Drop exact copies (all columns but src_line, after standardisation),
-    keeping the first."""
-    return dedup_exact(prepared(raw), "src_line")
+    keeping the first. Dealing the rows anew by transaction frees them from the
+    join on the customer, where one customer can hold much of the table."""
+    return dedup_exact(prepared(raw).repartition("transaction_id"), "src_line")
 
 
 # --- amounts -----------------------------------------------------------------
@@ -293,12 +294,9 @@ def email_name_counts(deduped: DataFrame) -> DataFrame:
 def identity_conflicts(deduped: DataFrame) -> DataFrame:
     """Distinct (customer_id, name, email) identities of conflicting emails."""
     rows = deduped.where(F.col("customer_email") != F.lit(UNKNOWN))
+    identities = rows.select("customer_id", "customer_name", "customer_email").distinct()
     conflicting = email_name_counts(deduped).select("customer_email")
-    return (
-        rows.join(conflicting, "customer_email", "left_semi")
-        .select("customer_id", "customer_name", "customer_email")
-        .distinct()
-    )
+    return identities.join(conflicting, "customer_email", "left_semi").select(*identities.columns)
 
 
 def identity_clusters(read: DataFrame) -> DataFrame:
@@ -357,8 +355,8 @@ def quality_report(raw: DataFrame, clean: DataFrame) -> DataFrame:
         s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd")
     )
     late_before = F.coalesce(hours_between(day_first.cast("timestamp_ntz"), load_time()) > 24, F.lit(False))
-    before_flags = resolve_order_dates(reconcile_amounts(read)).withColumn("__late", late_before)
-    # resolve_order_dates must see the raw order_date; reconcile does not touch it.
+    # The delay before cleaning comes from order_date as typed, so before it is resolved.
+    before_flags = resolve_order_dates(reconcile_amounts(read).withColumn("__late", late_before))
     before = before_flags.agg(
         F.count(F.lit(1)).alias("Total Rows"),
         F.count_if(F.col("customer_email").isNull()).alias("Missing Customer Email"),

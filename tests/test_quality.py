@@ -45,13 +45,13 @@ def test_iqr_example(spark):
 
 
 def test_exact_quantiles_refine_large_groups(spark):
-    # Force several refinement rounds with a tiny bracket limit.
+    # Few buckets, so that several refinement rounds are needed.
     import random
 
     rnd = random.Random(7)
     values = [rnd.choice([rnd.random() * 1000, 5.0, 1e9]) for _ in range(5000)]
     df = spark.createDataFrame([(v, i % 3) for i, v in enumerate(values)], "v double, g int")
-    got = {r["g"]: (r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9], ["g"], small=50, buckets=8).collect()}
+    got = {r["g"]: (r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9], ["g"], buckets=8).collect()}
     for g in range(3):
         xs = sorted(v for i, v in enumerate(values) if i % 3 == g)
         want = []
