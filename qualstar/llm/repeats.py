@@ -25,8 +25,9 @@ from qualstar.sources.tables import read_table
 
 LENGTH = 100
 GRAM = 40
-#: Spans are broadcast to the texts up to this many documents; beyond it the join shuffles.
-BROADCAST_DOCUMENTS = 500_000
+#: Lists of spans are broadcast to the texts up to this many spans and documents in all (about
+#: 130 MB); beyond it the join shuffles.
+BROADCAST_SPANS = 4_000_000
 _STEP = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = []
 
@@ -105,8 +106,8 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             yield pa.record_batch({"hash": hashes.of(at, at + length).view(np.int64), "doc_id": np.full(len(at), doc_id), "start": at})
 
 
-def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    few = spans.count() <= BROADCAST_DOCUMENTS
+def _with_spans(docs: DataFrame, spans: DataFrame, column: str, how: str) -> DataFrame:
+    few = (spans.agg(F.sum(F.size(column) + 1)).first()[0] or 0) <= BROADCAST_SPANS
     return docs.join(F.broadcast(spans) if few else spans, "doc_id", how)
 
 
@@ -124,7 +125,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .checkpoint()
     )
     edges = shared.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("parts"))
-    windows = _with_spans(docs, edges.checkpoint(), "inner").mapInArrow(lambda b: _windows(b, length), "hash long, doc_id long, start long")
+    windows = _with_spans(docs, edges.checkpoint(), "parts", "inner").mapInArrow(lambda b: _windows(b, length), "hash long, doc_id long, start long")
     later = Window.partitionBy("hash").orderBy("doc_id", "start")
     windows = windows.withColumn("place", F.row_number().over(later)).where("place > 1").select("doc_id", "start", F.lit(1).cast("long").alias("n"))
     covered = shared.where("again").select("doc_id", "start", "n").union(windows)
@@ -157,7 +158,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out.append(b"".join([*parts, data[at:]]))
         return pd.Series(out)
 
-    found = _with_spans(docs, spans, "left")
+    found = _with_spans(docs, spans, "spans", "left")
     uncut = F.col("text").cast("binary")
     return found.select(
         "doc_id",
