@@ -10,14 +10,15 @@ versions of loaded orders are ignored). The batch's run-log row is written
 last and is its commit: until it exists, nothing the batch wrote is visible,
 so a load killed at any point can simply be started again.
 
-Batches take effect one after another in name order, each against the
-warehouse left by the ones before, through in-order commits; the work
-itself is planned for all pending batches at once (see :func:`load_batches`).
+Batches are validated, written and committed one after another in name
+order, each against the warehouse left by the ones before. A batch that
+fails leaves the earlier ones loaded and stops the load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from qualstar.functions.text import sentence_case, strip
 from qualstar.operators.dedup import merge_latest
 from qualstar.operators.numbering import number_rows
 from qualstar.session import remove_own_folder, scratch_path
-from qualstar.sources.csv import export_csv
+from qualstar.sources.csv import export_csv, read_csv_text
 from qualstar.sources.warehouse import ATTEMPT, Warehouse, new_attempt, now_ntz
 
 INVALID_CUSTOMER = "INVALID_CUSTOMER_FK"
@@ -90,13 +91,27 @@ SCHEMAS = {
         ("rows_rejected", _L),
         ("rows_loaded", _L),
         ("status", _S),
+        ("rows_digest", _S),
     ),
     "seed_log": _schema(("table_name", _S), ("seeded_at", _T), ("rows", _L), ("status", _S)),
 }
 
 FACT_COLUMNS = [f.name for f in SCHEMAS["fact_sales"].fields]
 QUARANTINE_COLUMNS = ["quarantine_id", "order_id", "customer_id", "product_id", "reason_code", "source_batch"]
-RUN_LOG_COLUMNS = [f.name for f in SCHEMAS["run_log"].fields]
+RUN_LOG_COLUMNS = [f.name for f in SCHEMAS["run_log"].fields if f.name != "rows_digest"]
+BATCH_COLUMNS = {
+    "order_id": _S,
+    "customer_id": _S,
+    "product_id": _S,
+    "order_datetime": _S,
+    "order_date": _S,
+    "quantity": _S,
+    "unit_price": _S,
+    "discount_pct": _S,
+    "payment_method": _S,
+    "sales_channel": _S,
+    "updated_at": _T,
+}
 MERGED_VALUES = [
     "customer_id",
     "product_id",
@@ -182,6 +197,12 @@ def loaded_facts(wh: Warehouse) -> DataFrame:
 # --- validation and derivation -----------------------------------------------
 
 
+def fill_absent_columns(rows: DataFrame) -> DataFrame:
+    """Add the columns that an extract left out, null on every row."""
+    absent = {c: F.lit(None).cast(t) for c, t in BATCH_COLUMNS.items() if c not in rows.columns}
+    return rows.withColumns(absent) if absent else rows
+
+
 def discount_absent(rows: DataFrame) -> DataFrame:
     """Per batch, whether discount_pct is null on every row (the extract lacks it)."""
     return rows.groupBy("batch_name").agg((F.count("discount_pct") == 0).alias("__no_discount"))
@@ -193,7 +214,9 @@ def validate(rows: DataFrame, customer_ids: DataFrame, product_ids: DataFrame) -
 
     Ids are compared exactly (untrimmed, case-sensitive) with the masters; the
     id sets are joined, and adaptive execution broadcasts them when small.
+    Columns that the rows lack count as null.
     """
+    rows = fill_absent_columns(rows)
     cust = customer_ids.select(F.col("customer_id").alias("__cid")).distinct()
     prod = product_ids.select(F.col("product_id").alias("__pid")).distinct()
     df = (
@@ -280,20 +303,6 @@ def date_rows(merged: DataFrame) -> DataFrame:
     )
 
 
-def date_rows_by_batch(merged: DataFrame) -> DataFrame:
-    """Date-dimension rows of merged orders, each with the first batch holding the date."""
-    firsts = merged.groupBy(F.to_date("order_ts").alias("__d")).agg(F.min("batch_name").alias("batch_name"))
-    return firsts.select(
-        date_key("__d").alias("date_key"),
-        F.date_format("__d", "yyyy-MM-dd").alias("full_date"),
-        F.dayofmonth("__d").alias("day"),
-        F.month("__d").alias("month"),
-        F.quarter("__d").alias("quarter"),
-        F.year("__d").alias("year"),
-        "batch_name",
-    )
-
-
 def resolve_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Swap natural ids for surrogate keys; a missing member fails the job."""
     c = customers.select("customer_id", "customer_key")
@@ -318,12 +327,41 @@ def next_run_id(wh: Warehouse) -> int:
     return (wh.log("run_log").agg(F.max("run_id")).first()[0] or 0) + 1
 
 
-def _first_batch_rows(merged: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the merged row of the first (smallest) batch holding it.
-    Combined map-side, so a key present in every batch costs one row per task."""
-    rest = [c for c in merged.columns if c != key]
-    first = F.min_by(F.struct(*rest), F.col("batch_name")).alias("__first")
-    return merged.groupBy(key).agg(first).select(key, "__first.*")
+def _write_batch(
+    wh: Warehouse, rows: DataFrame, attempt: str, visible: list[str], step: Callable[[str], None]
+) -> dict[str, int]:
+    """Write one batch's quarantine rows, new dates and new facts under ``attempt``, where
+    nobody sees them before the commit. Returns the row counts for the run log."""
+    spark = wh.spark
+    customers, products = wh.read("dim_customer", visible), wh.read("dim_product", visible)
+    staging = scratch_path(spark, "retail-staging")
+    try:
+        checked = validate(rows, customers, products).persist()
+        try:
+            rejected = checked.where(~F.col("is_valid")).withColumnRenamed("batch_name", "source_batch")
+            wh.write("quarantine", rejected, attempt)
+            step("quarantined")
+            merge_versions(derive(checked.where(F.col("is_valid")))).write.parquet(staging)
+        finally:
+            checked.unpersist()
+        merged = spark.read.parquet(staging)
+
+        new_dates = date_rows(merged).join(wh.read("dim_date", visible).select("date_key"), "date_key", "left_anti")
+        wh.write("dim_date", new_dates, attempt)
+        fresh = merged.join(wh.read("fact_sales", visible).select("order_id"), "order_id", "left_anti")
+        wh.write("fact_sales", resolve_keys(fresh, customers, products), attempt)
+
+        def counted(df: DataFrame, name: str) -> DataFrame:
+            return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+
+        counts = (
+            counted(merged, "rows_valid")
+            .unionByName(counted(wh.read("quarantine", [attempt]), "rows_rejected"))
+            .unionByName(counted(wh.read("fact_sales", [attempt]), "rows_loaded"))
+        )
+        return {r["name"]: r["n"] for r in counts.collect()}
+    finally:
+        remove_own_folder(spark, staging)
 
 
 def load_batches(
@@ -331,124 +369,47 @@ def load_batches(
     rows: DataFrame,
     batches: list[str],
     on_step: Callable[[str, str], None] | None = None,
+    digests: Mapping[str, str] | None = None,
 ) -> list[dict]:
     """Load the given batches of ``rows`` in the given order, insert-only;
     returns their run-log rows.
 
-    Insert-only loading in batch order has an exact set form: an order goes
-    into the fact with its merged row from the first pending batch holding
-    it, unless the fact already has it, and a date joins the date dimension
-    with the first pending batch holding it, unless already there. So one
-    distributed pass validates and merges every pending batch and writes
-    each batch's quarantine rows, new dates and new facts under that batch's
-    own attempt. Then the batches are committed strictly in order, each by
-    its run-log row. After the k-th commit the visible warehouse is exactly
-    the one a batch-by-batch load would leave after k batches; if the job
-    stops before a batch's commit, that batch and the later ones stay
-    invisible and are redone on resume. This reads the growing fact once
-    per load instead of once per batch.
-
-    ``on_step(batch, step)`` is called before (``"written"``) and after
-    (``"committed"``) each batch's commit.
+    Each batch is written and committed before the next one starts. If one
+    fails, the run log marks that batch ``FAILED``, the ones before it stay
+    loaded, and the error ends the load; a resumed load starts with it.
+
+    ``on_step(batch, step)`` is called within each batch: ``"quarantined"``
+    after its rejected rows are written, ``"written"`` before its commit and
+    ``"committed"`` after it. ``digests`` are stored with the commits, to
+    recognise the same rows later.
     """
+    logged: list[dict] = []
     if not batches:
-        return []
+        return logged
     step = on_step or (lambda b, s: None)
-    spark = wh.spark
-    started = now_ntz()
-    attempts = {b: new_attempt() for b in batches}
-    # One entry per pending batch: small and bounded by the batch list itself.
-    attempt_of = F.create_map(*[x for b, a in attempts.items() for x in (F.lit(b), F.lit(a))])
-    run_id = next_run_id(wh)
-    staging = scratch_path(spark, "retail-staging")
-    try:
-        visible = wh.committed()
-        customers, products = wh.read("dim_customer", visible), wh.read("dim_product", visible)
-        checked = validate(rows.where(F.col("batch_name").isin(batches)), customers, products).persist()
-        try:
-            rejected = checked.where(~F.col("is_valid")).select(
-                "order_id",
-                "customer_id",
-                "product_id",
-                "reason_code",
-                F.col("batch_name").alias("source_batch"),
-                "src_line",
-                attempt_of[F.col("batch_name")].alias(ATTEMPT),
-            )
-            wh.write_attempts("quarantine", rejected)
-            merge_versions(derive(checked.where(F.col("is_valid")))).write.parquet(f"{staging}/merged")
-        finally:
-            checked.unpersist()
-        merged = spark.read.parquet(f"{staging}/merged")
-
-        dates = date_rows_by_batch(merged)
-        new_dates = dates.join(wh.read("dim_date", visible).select("date_key"), "date_key", "left_anti")
-        wh.write_attempts("dim_date", new_dates.withColumn(ATTEMPT, attempt_of[F.col("batch_name")]))
-
-        firsts = _first_batch_rows(merged, "order_id")
-        fresh = firsts.join(wh.read("fact_sales", visible).select("order_id"), "order_id", "left_anti")
-        facts = resolve_keys(fresh, customers, products).select(*FACT_COLUMNS, attempt_of[F.col("batch_name")].alias(ATTEMPT))
-        wh.write_attempts("fact_sales", facts)
-
-        pending = list(attempts.values())
-        counts = (
-            merged.groupBy("batch_name").agg(F.count(F.lit(1)).alias("n")).select(F.lit("valid").alias("kind"), "batch_name", "n")
-            .unionByName(
-                wh.read_all("quarantine").where(F.col(ATTEMPT).isin(pending)).groupBy(F.col("source_batch").alias("batch_name"))
-                .agg(F.count(F.lit(1)).alias("n")).select(F.lit("rejected").alias("kind"), "batch_name", "n")
-            )
-            .unionByName(
-                wh.read_all("fact_sales").where(F.col(ATTEMPT).isin(pending)).groupBy(ATTEMPT)
-                .agg(F.count(F.lit(1)).alias("n"))
-                .select(F.lit("loaded").alias("kind"), F.col(ATTEMPT).alias("batch_name"), "n")
-            )
-            .collect()
-        )
-    except BaseException:
-        failed = {"run_id": run_id, "batch_name": batches[0], "started_at": started, "ended_at": now_ntz(), "status": "FAILED"}
-        wh.append_log("run_log", failed, attempts[batches[0]])
-        raise
-    finally:
-        remove_own_folder(spark, staging)
-    by_attempt = {a: b for b, a in attempts.items()}
-    tally: dict[tuple[str, str], int] = {}
-    for r in counts:
-        batch = by_attempt.get(r["batch_name"], r["batch_name"]) if r["kind"] == "loaded" else r["batch_name"]
-        tally[(r["kind"], batch)] = r["n"]
-
-    logged = []
-    for b in batches:
+    visible = wh.committed()
+    for run_id, batch in enumerate(batches, next_run_id(wh)):
+        attempt = new_attempt()
+        row = {"run_id": run_id, "batch_name": batch, "started_at": now_ntz()}
         try:
-            step(b, "written")
+            counts = _write_batch(wh, rows.where(F.col("batch_name") == batch), attempt, visible, partial(step, batch))
+            step(batch, "written")
         except BaseException:
-            failed = {"run_id": run_id, "batch_name": b, "started_at": started, "ended_at": now_ntz(), "status": "FAILED"}
-            wh.append_log("run_log", failed, attempts[b])
+            wh.append_log("run_log", row | {"ended_at": now_ntz(), "status": "FAILED"}, attempt)
             raise
-        valid, rejected_n = tally.get(("valid", b), 0), tally.get(("rejected", b), 0)
-        row = {
-            "run_id": run_id,
-            "batch_name": b,
-            "started_at": started,
+        row |= counts | {
+            "rows_read": counts["rows_valid"] + counts["rows_rejected"],
             "ended_at": now_ntz(),
-            "rows_read": valid + rejected_n,
-            "rows_valid": valid,
-            "rows_rejected": rejected_n,
-            "rows_loaded": tally.get(("loaded", b), 0),
             "status": "SUCCESS",
+            "rows_digest": (digests or {}).get(batch),
         }
-        wh.append_log("run_log", row, attempts[b])
-        step(b, "committed")
+        wh.append_log("run_log", row, attempt)
+        visible.append(attempt)
         logged.append(row)
-        run_id += 1
-        started = now_ntz()
+        step(batch, "committed")
     return logged
 
 
-def load_batch(wh: Warehouse, rows: DataFrame, batch: str, on_step: Callable[[str, str], None] | None = None) -> dict:
-    """Load a single batch; returns its run-log row."""
-    return load_batches(wh, rows, [batch], on_step)[0]
-
-
 def batch_names(order_batches: DataFrame) -> list[str]:
     """Batch names in load order (a short list: one name per source extract)."""
     return [r[0] for r in order_batches.select("batch_name").distinct().orderBy("batch_name").collect()]
@@ -458,6 +419,33 @@ def committed_batches(wh: Warehouse) -> set[str]:
     return {r[0] for r in _committed_runs(wh).select("batch_name").distinct().collect()}
 
 
+def committed_digests(wh: Warehouse) -> dict[str, set[str | None]]:
+    """Per committed batch, the digests of the rows it was loaded from (one entry a load)."""
+    digests: dict[str, set[str | None]] = {}
+    for r in _committed_runs(wh).select("batch_name", "rows_digest").collect():
+        digests.setdefault(r["batch_name"], set()).add(r["rows_digest"])
+    return digests
+
+
+def run_extracts(
+    spark: SparkSession, root: str, extracts: Mapping[str, str], customer_master: DataFrame, product_master: DataFrame
+) -> Warehouse:
+    """Load CSV extracts, given as batch name -> path, in name order into the warehouse.
+
+    Columns are matched by header name; columns that an extract lacks count as
+    null, and its rows keep the order of the file.
+    """
+    wh = open_warehouse(spark, root)
+    seed_customers(wh, customer_master)
+    seed_products(wh, product_master)
+    for batch in sorted(extracts):
+        rows = read_csv_text(spark, extracts[batch], line_breaks=True).withColumn("batch_name", F.lit(batch))
+        if "updated_at" in rows.columns:
+            rows = rows.withColumn("updated_at", F.col("updated_at").cast("timestamp_ntz"))
+        load_batches(wh, rows, [batch])
+    return wh
+
+
 def run_incremental(
     spark: SparkSession,
     root: str,

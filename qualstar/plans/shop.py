@@ -19,6 +19,7 @@ from qualstar.functions.text import strip, title_case
 from qualstar.operators.constraints import assert_no_violations, foreign_key_violations, table_violations
 from qualstar.operators.dedup import dedup_exact
 from qualstar.operators.numbering import number_rows
+from qualstar.sources.csv import read_csv_text
 from qualstar.sources.warehouse import Warehouse, new_attempt, now_ntz
 
 CLEAN_COLUMNS = (
@@ -59,6 +60,13 @@ SCHEMAS = {
 }
 
 
+def import_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The shop's CSV export as order rows in file order: quantity as an
+    integer, everything else as text exactly as written."""
+    rows = read_csv_text(spark, path, line_breaks=True)
+    return rows.withColumn("quantity", F.col("quantity").cast("long"))
+
+
 def clean_orders(raw: DataFrame) -> DataFrame:
     """Drop exact repeats (before trimming, so padded copies survive), fill
     missing text, strip, title-case names, products and categories,

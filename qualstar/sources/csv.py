@@ -1,8 +1,11 @@
-"""CSV export for reports and audit tables."""
+"""CSV files: export of reports and audit tables, and input of tables as text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from qualstar.operators.numbering import number_rows
 
 BOM = "\ufeff"
 
@@ -25,3 +28,28 @@ def export_csv(df: DataFrame, path: str, bom: bool = False, mode: str = "errorif
         .option("escape", '"')
         .csv(path)
     )
+
+
+def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """A headed CSV file, or folder of part files, with every column as text
+    exactly as written (null and empty text apart, a byte-order mark dropped)
+    and ``src_line``, each row's place from 1 on.
+
+    ``line_breaks`` accepts line breaks inside quoted fields; each file is then
+    read by one task, so export large tables as many part files.
+    """
+    rows = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", line_breaks)
+        .option("nullValue", "\0")  # stands for an unquoted empty field; with the default, "" would be null too
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    place = {
+        "__file": F.col("_metadata.file_path"),
+        "__block": F.col("_metadata.file_block_start"),
+        "__row": F.monotonically_increasing_id(),
+    }
+    return number_rows(rows.withColumns(place), list(place), "src_line").select("src_line", *rows.columns)

@@ -31,17 +31,3 @@ def read_text_nulls(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> Da
             for f in df.schema.fields
         ]
     )
-
-
-def read_csv_text(spark: SparkSession, path: str, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """A headed CSV with every column read as text (quoted commas allowed, a
-    byte-order mark dropped) and missing-value tokens turned into null."""
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return read_text_nulls(raw, tokens)

@@ -95,14 +95,6 @@ class Warehouse:
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         out.write.mode("errorifexists").parquet(f"{self.path(table)}/{ATTEMPT}={attempt}")
 
-    def write_attempts(self, table: str, df: DataFrame) -> None:
-        """Write rows of ``table`` for several attempts at once: ``df`` carries
-        an ``attempt`` column and each attempt gets its own folder (invisible
-        until committed). Existing folders are never touched."""
-        schema = self.schemas[table]
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], F.col(ATTEMPT))
-        out.write.mode("append").partitionBy(ATTEMPT).parquet(self.path(table))
-
     def append_log(self, table: str, row: Mapping[str, object], attempt: str) -> None:
         """Write one log row for ``attempt``; with status ``SUCCESS`` this is the commit."""
         schema = self.schemas[table]

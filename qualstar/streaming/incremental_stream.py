@@ -7,17 +7,19 @@ order, against the warehouse left by the batches before. The fact table is
 the state: deduplication against it never forgets an order, unlike a
 watermark, and nothing is kept in streaming state stores. The stream's
 checkpoint records which files were consumed; the run log records which
-batches were committed, so a micro-batch replayed after a crash skips the
-batches it had already committed.
+batches were committed and a digest of their rows, so a micro-batch replayed
+after a crash skips the batches it had already committed, while other rows
+for a committed batch stop the stream with an error.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from qualstar.plans.incremental import (
-    committed_batches,
+    committed_digests,
     load_batches,
     open_warehouse,
     seed_customers,
@@ -33,9 +35,15 @@ def order_stream(spark: SparkSession, landing: str, schema: StructType) -> DataF
 
 def _handler(wh: Warehouse):
     def handle(micro: DataFrame, epoch_id: int) -> None:
-        names = [r[0] for r in micro.select("batch_name").distinct().orderBy("batch_name").collect()]
-        done = committed_batches(wh)
-        load_batches(wh, micro, [b for b in names if b not in done])
+        # The sum of the rows' hashes does not depend on their order.
+        hashes = F.sum(F.xxhash64(*micro.columns).cast("decimal(38,0)"))
+        digest = F.concat_ws("-", F.count(F.lit(1)), hashes).alias("digest")
+        arrived = {r["batch_name"]: r["digest"] for r in micro.groupBy("batch_name").agg(digest).collect()}
+        done = committed_digests(wh)
+        late = sorted(b for b in arrived if b in done and arrived[b] not in done[b])
+        if late:
+            raise ValueError(f"new rows arrived for batches already committed: {', '.join(late)}")
+        load_batches(wh, micro, sorted(b for b in arrived if b not in done), digests=arrived)
 
     return handle
 

@@ -11,6 +11,7 @@ from qualstar.jobs import incremental
 from qualstar.plans import incremental as inc
 from qualstar.plans import incremental_sql as isql
 from qualstar.sources.tables import read_table
+from qualstar.streaming.incremental_stream import order_stream, stream_load
 
 RUN_LOG_COUNTS = ["run_id", "batch_name", "rows_read", "rows_valid", "rows_rejected", "rows_loaded", "status"]
 
@@ -140,6 +141,80 @@ def test_resume_after_stop_matches_uninterrupted_run(spark, scratch, stop_step):
     assert [r["batch_name"] for r in ok_before] == inc.batch_names(ins[0])
 
 
+def test_stop_inside_a_batch_hides_its_rows(spark, scratch):
+    ob, cm, pm = _inputs(spark, data_dir("sf0.001"))
+    names = inc.batch_names(ob)[:3]
+    few = ob.where(F.col("batch_name").isin(names))
+
+    def stop(batch, step):
+        if (batch, step) == (names[1], "quarantined"):
+            raise Stop(step)
+
+    with pytest.raises(Stop):
+        inc.run_incremental(spark, scratch, few, cm, pm, on_step=stop)
+    wh = inc.open_warehouse(spark, scratch)
+    assert {r["source_batch"] for r in inc.quarantine_table(wh).collect()} <= {names[0]}
+    wh = inc.run_incremental(spark, scratch, few, cm, pm, resume=True)
+    log = [(r["batch_name"], r["status"]) for r in inc.run_log(wh).orderBy("run_id").collect()]
+    assert log == [(names[0], "SUCCESS"), (names[1], "FAILED"), (names[1], "SUCCESS"), (names[2], "SUCCESS")]
+    assert wh.read("fact_sales").count() == wh.read("fact_sales").select("order_id").distinct().count()
+
+
+# Made-up orders: extracts without discount_pct and order_datetime.
+ORDER = "order_id string, customer_id string, product_id string, order_date string, quantity string, unit_price string, " \
+    "payment_method string, sales_channel string, updated_at timestamp_ntz, src_line bigint, batch_name string"
+
+
+def _small_masters(spark):
+    cm = spark.createDataFrame([("C1", "Ann", "North", "Home")], "customer_id string, customer_name string, province string, segment string")
+    pm = spark.createDataFrame([("P1", "Pen", "Office")], "product_id string, product_name string, category string")
+    return cm, pm
+
+
+def _order(order_id, batch, price="2"):
+    return (order_id, "C1", "P1", "2026-01-02", "3", price, "cash", "web", None, 1, batch)
+
+
+def test_bad_batch_leaves_the_ones_before_loaded(spark, scratch):
+    good = spark.createDataFrame([_order("O1", "b1"), _order("O2", "b2"), _order("O3", "b3")], ORDER)
+    price = F.when(F.col("batch_name") == "b3", F.raise_error(F.lit("unreadable"))).otherwise(F.col("unit_price"))
+    masters = _small_masters(spark)
+    wh = inc.open_warehouse(spark, scratch)
+    inc.seed_customers(wh, masters[0])
+    inc.seed_products(wh, masters[1])
+    with pytest.raises(Exception, match="unreadable"):
+        inc.load_batches(wh, good.withColumn("unit_price", price), ["b1", "b2", "b3"])
+    assert [(r["batch_name"], r["status"]) for r in inc.run_log(wh).orderBy("run_id").collect()] == [
+        ("b1", "SUCCESS"),
+        ("b2", "SUCCESS"),
+        ("b3", "FAILED"),
+    ]
+    assert {r["order_id"] for r in inc.fact_table(wh).collect()} == {"O1", "O2"}
+    steps = []
+    wh = inc.run_incremental(spark, scratch, good, *masters, resume=True, on_step=lambda b, s: steps.append(b))
+    assert set(steps) == {"b3"}
+    assert {(r["order_id"], r["discount_pct"], r["net_amount"]) for r in inc.fact_table(wh).collect()} == {
+        ("O1", 0.0, 6.0),
+        ("O2", 0.0, 6.0),
+        ("O3", 0.0, 6.0),
+    }
+
+
+def test_stream_rejects_new_rows_of_a_committed_batch(spark, scratch):
+    masters = _small_masters(spark)
+    landing, root = f"{scratch}/landing", f"{scratch}/warehouse"
+    first = spark.createDataFrame([_order("O1", "b1")], ORDER)
+    first.write.parquet(f"{landing}/1")
+    stream = order_stream(spark, landing, first.schema)
+    stream_load(spark, root, stream, f"{scratch}/checkpoint", *masters)
+    # A new checkpoint reads the same file again, as a replay does.
+    wh = stream_load(spark, root, stream, f"{scratch}/replay", *masters)
+    assert inc.run_log(wh).count() == 1
+    spark.createDataFrame([_order("O2", "b1")], ORDER).write.parquet(f"{landing}/2")
+    with pytest.raises(Exception, match="already committed"):
+        stream_load(spark, root, stream, f"{scratch}/checkpoint", *masters)
+
+
 def test_seeding_is_per_table(spark, scratch):
     d = data_dir("sf0.001")
     ob, cm, pm = _inputs(spark, d)
