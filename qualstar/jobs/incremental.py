@@ -3,6 +3,8 @@ and reports over the loaded star."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from qualstar.session import scratch_path
 from qualstar.sources.tables import read_table
 from qualstar.sources.warehouse import Warehouse
 
+FIRST_MONTH = dt.date(2025, 7, 1)  # the month of the first order batch
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
@@ -100,6 +104,10 @@ def ignored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.ignored_versions(inc.merged_all_batches(inc.all_batches_validated(ob, cm, pm)), inc.loaded_facts(wh))
 
 
+def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.late_orders(merge_versions(spark, data_dir), FIRST_MONTH)
+
+
 def integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.integrity_check(loaded_warehouse(spark, data_dir))
 

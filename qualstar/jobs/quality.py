@@ -140,6 +140,14 @@ def timeliness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.timeliness_summary(q.tag_late_loads(q.dedup_transactions(_raw(spark, data_dir))))
 
 
+def customer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.customer_contacts(_read(spark, data_dir))
+
+
+def code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.code_spellings(_read(spark, data_dir))
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job; exports land in a fresh folder under the checkpoint root."""
     return q.run_quality_job(_raw(spark, data_dir), scratch_path(spark, "quality-export"), report=lambda s: None)
@@ -150,5 +158,3 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = q.reconciled_transactions(raw).checkpoint(eager=True)
     clean = q.clean_transactions(raw, rec).checkpoint(eager=True)
     return q.quality_report(raw, clean)
-
-

@@ -17,10 +17,11 @@ fails leaves the earlier ones loaded and stops the load.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -502,6 +503,26 @@ def ignored_versions(merged: DataFrame, loaded: DataFrame) -> DataFrame:
     return joined.select("batch_name", "order_id", "loaded_batch", changed.alias("changed"))
 
 
+def late_orders(merged: DataFrame, first_month: dt.date) -> DataFrame:
+    """Merged orders dated before the month of their batch, and whether the
+    batch is the first to hold the order, so that it loads it.
+
+    Batch names end in a number; number 1 is the extract of ``first_month``
+    and each following number that of the next month.
+    """
+    number = F.regexp_extract("batch_name", r"(\d+)$", 1).cast("int")
+    month = F.add_months(F.lit(first_month), number - 1)
+    first_batch = F.min("batch_name").over(Window.partitionBy("order_id"))  # at most one row for each batch
+    dated = merged.select(
+        "batch_name",
+        "order_id",
+        F.to_date("order_ts").alias("order_date"),
+        F.date_diff(month, F.to_date("order_ts")).alias("days_before_month"),
+        (F.col("batch_name") == first_batch).alias("newly_loaded"),
+    )
+    return dated.where("days_before_month > 0")
+
+
 def integrity_check(wh: Warehouse) -> DataFrame:
     """Violations per rule of the loaded warehouse; all zero when correct."""
     fact = wh.read("fact_sales")

@@ -134,3 +134,14 @@ SELECT coalesce(nullif({_sql_strip('c.province')}, ''), 'Unknown') AS province,
 FROM f JOIN c USING (customer_key) JOIN d USING (date_key)
 GROUP BY 1, 2, 3
 """
+
+LATE_ORDERS_SQL = f"""
+WITH m AS ({MERGE_VERSIONS_SQL}), f AS ({_FIRST_LOADS}),
+d AS (
+    SELECT m.batch_name, m.order_id, CAST(m.order_ts AS DATE) AS order_date, m.batch_name = f.batch_name AS newly_loaded,
+        CAST(DATE '2025-06-01' + to_months(CAST(regexp_extract(m.batch_name, '[0-9]+$') AS INTEGER)) AS DATE) AS first_day
+    FROM m JOIN f ON m.order_id = f.order_id
+)
+SELECT batch_name, order_id, order_date, first_day - order_date AS days_before_month, newly_loaded
+FROM d WHERE order_date < first_day
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from qualstar.functions.dates import LOAD_TS_FORMATS, SLASH_DAY_FIRST, hours_between, parse_timestamp
 from qualstar.functions.numbers import parse_decimal, round_cents
 from qualstar.functions.text import strip
-from qualstar.functions.vocab import UNKNOWN, standardize_gender, standardize_payment, standardize_status
+from qualstar.functions.vocab import UNKNOWN, normalized_key, standardize_gender, standardize_payment, standardize_status
 from qualstar.operators.dedup import dedup_exact
 from qualstar.operators.groups import connected_components, multi_valued_keys
 from qualstar.operators.impute import FROM_HISTORY, ORIGINAL, PLACEHOLDER
@@ -111,6 +111,19 @@ def standardize_codes(df: DataFrame) -> DataFrame:
     )
 
 
+def code_spellings(read: DataFrame) -> DataFrame:
+    """Every spelling of the coded columns, stripped and lower-cased, with the
+    standard value it gets and its number of rows, to find what the
+    vocabularies miss."""
+    coded = {"gender": standardize_gender, "payment_method": standardize_payment, "order_status": standardize_status}
+    spellings = [
+        F.struct(F.lit(c).alias("column_name"), normalized_key(c).alias("spelling"), standard(c).alias("standard_value"))
+        for c, standard in coded.items()
+    ]
+    rows = read.select(F.inline(F.array(*spellings)))
+    return rows.groupBy("column_name", "spelling", "standard_value").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 # --- dates -------------------------------------------------------------------
 
 
@@ -299,6 +312,21 @@ def identity_conflicts(deduped: DataFrame) -> DataFrame:
     return identities.join(conflicting, "customer_email", "left_semi").select(*identities.columns)
 
 
+def customer_contacts(read: DataFrame) -> DataFrame:
+    """Each customer's last known name, email and province ('Unknown' where
+    none is known), with the number of names that share the email when they
+    are several, else 0."""
+    last = {
+        c: F.coalesce(F.max_by(c, F.when(F.col(c).isNotNull(), F.col("src_line"))), F.lit(UNKNOWN)).alias(c)
+        for c in ("customer_name", "customer_email", "province")
+    }
+    contacts = read.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*last.values())
+    shared = email_name_counts(impute_contacts(read))
+    return contacts.join(shared, "customer_email", "left").select(
+        "customer_id", *last, F.coalesce("name_count", F.lit(0)).cast("long").alias("conflicting_names")
+    )
+
+
 def identity_clusters(read: DataFrame) -> DataFrame:
     """Customer ids linked transitively through shared non-null emails."""
     edges = read.select("customer_id", "customer_email")

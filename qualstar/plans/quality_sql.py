@@ -3,7 +3,7 @@ check the Spark jobs stage by stage. Each constant is one query; later
 stages reuse earlier ones as common table expressions."""
 
 from qualstar.functions.vocab import GENDER_SYNONYMS, PAYMENT_RULES, STATUS_SYNONYMS
-from qualstar.plans.quality import READ_RAW_SQL, RAW_TEXT_COLUMNS
+from qualstar.plans.quality import READ_RAW_SQL, RAW_TEXT_COLUMNS, STANDARDIZE_CODES_SQL
 
 
 def _strip(x: str) -> str:
@@ -255,3 +255,27 @@ SELECT c.src_line, transaction_id, customer_id, customer_name, customer_email, p
     l.order_date_dt, l.load_timestamp_dt, l.load_delay_hours, l.is_late
 FROM c JOIN l ON c.src_line = l.src_line
 """
+
+CUSTOMER_CONTACTS_SQL = f"""
+WITH r AS ({READ_RAW_SQL}), s AS ({EMAIL_NAME_COUNTS_SQL}),
+c AS (
+    SELECT customer_id,
+        coalesce(arg_max(customer_name, src_line) FILTER (WHERE customer_name IS NOT NULL), 'Unknown') AS customer_name,
+        coalesce(arg_max(customer_email, src_line) FILTER (WHERE customer_email IS NOT NULL), 'Unknown') AS customer_email,
+        coalesce(arg_max(province, src_line) FILTER (WHERE province IS NOT NULL), 'Unknown') AS province
+    FROM r WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT c.*, coalesce(s.name_count, 0) AS conflicting_names FROM c LEFT JOIN s USING (customer_email)
+"""
+
+CODE_SPELLINGS_SQL = f"""
+WITH r AS ({READ_RAW_SQL}), t AS ({STANDARDIZE_CODES_SQL}),
+s AS (
+    {" UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, lower(regexp_replace(r.{c}, '^\\s+|\\s+$', '', 'g')) AS spelling, t.{c} AS standard_value "
+        "FROM r JOIN t USING (src_line)"
+        for c in ("gender", "payment_method", "order_status")
+    )}
+)
+SELECT column_name, spelling, standard_value, count(*) AS row_count FROM s GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ RUN_LOG_COUNTS = ["run_id", "batch_name", "rows_read", "rows_valid", "rows_rejec
 CASES = [
     ("valid_orders", incremental.valid_orders, isql.VALID_ORDERS_SQL),
     ("merge_versions", incremental.merge_versions, isql.MERGE_VERSIONS_SQL),
+    ("late_orders", incremental.late_orders, isql.LATE_ORDERS_SQL),
     ("latest_state", incremental.latest_order_state, isql.LATEST_STATE_SQL),
     ("seed_customers", incremental.seed_customers, isql.SEED_CUSTOMERS_SQL),
     ("seed_products", incremental.seed_products, isql.SEED_PRODUCTS_SQL),

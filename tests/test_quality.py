@@ -23,6 +23,8 @@ CASES = [
     ("status_counts", quality.status_counts, qs.STATUS_COUNTS_SQL),
     ("email_name_counts", quality.email_name_counts, qs.EMAIL_NAME_COUNTS_SQL),
     ("identity_conflicts", quality.identity_conflicts, qs.IDENTITY_CONFLICTS_SQL),
+    ("customer_contacts", quality.customer_contacts, qs.CUSTOMER_CONTACTS_SQL),
+    ("code_spellings", quality.code_spellings, qs.CODE_SPELLINGS_SQL),
     ("box_stats", quality.box_stats, qs.BOX_STATS_SQL),
     ("profile_missing", quality.profile_missing, qs.PROFILE_MISSING_SQL),
     ("profile_distinct", quality.profile_distinct, qs.PROFILE_DISTINCT_SQL),
