@@ -15,11 +15,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_decimal_text(c: Column | str) -> Column:
-    """True when the stripped text is a plain decimal number (null stays null)."""
-    return strip(_col(c)).rlike(DECIMAL_SHAPE)
-
-
 def parse_decimal(c: Column | str) -> Column:
     """The stripped text as a double when it is a plain decimal number, else null.
 
@@ -30,11 +25,6 @@ def parse_decimal(c: Column | str) -> Column:
     return F.when(s.rlike(DECIMAL_SHAPE), s.cast("double"))
 
 
-def truncate_to_long(c: Column | str) -> Column:
-    """Truncate a double toward zero into a BIGINT (1.5 gives 1, -0.5 gives 0)."""
-    return _col(c).cast("long")
-
-
 def round_cents(c: Column | str) -> Column:
     """Round to cents: nearest integer of value x 100, ties to even, over 100."""
     return F.rint(_col(c) * F.lit(100.0)) / F.lit(100.0)

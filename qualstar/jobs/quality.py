@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from qualstar.functions.numbers import parse_decimal
 from qualstar.operators import profile
 from qualstar.plans import quality as q
+from qualstar.plans import quality_star
 from qualstar.session import scratch_path
 from qualstar.sources.tables import read_table
 
@@ -158,3 +159,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = q.reconciled_transactions(raw).checkpoint(eager=True)
     clean = q.clean_transactions(raw, rec).checkpoint(eager=True)
     return q.quality_report(raw, clean)
+
+
+def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned transactions as a star in a fresh warehouse; returns the fact as stored."""
+    root = scratch_path(spark, "quality-star")
+    clean = q.clean_transactions(_raw(spark, data_dir)).checkpoint()
+    return quality_star.load_star(spark, clean, q.customer_contacts(_read(spark, data_dir)), root).fact

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qualstar.plans import shop
-from qualstar.session import scratch_path
+from qualstar.session import checkpoint_root, scratch_path
 from qualstar.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = shop.build_star(_raw(spark, data_dir))
+    star = shop.build_star(shop.clean_orders(_raw(spark, data_dir)))
     return shop.top_spenders(star.fact, star.customers)
 
 
@@ -41,6 +41,7 @@ def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    clean = shop.clean_orders(raw)
-    star = shop.build_star(raw)
+    checkpoint_root(spark)
+    clean = shop.clean_orders(raw).checkpoint()
+    star = shop.build_star(clean)
     return shop.stage_counts(raw, clean, star.customers, star.products, star.fact)

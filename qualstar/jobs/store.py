@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qualstar.plans import store
-from qualstar.session import scratch_path
+from qualstar.session import checkpoint_root, scratch_path
 from qualstar.sources.tables import read_table
 
 
@@ -14,7 +14,9 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, data_dir: str) -> store.StoreStar:
-    return store.build_star(store.clean_sales(_raw(spark, data_dir)))
+    """The star, built from sales that are cleaned once."""
+    checkpoint_root(spark)
+    return store.build_star(store.clean_sales(_raw(spark, data_dir)).checkpoint())
 
 
 def duplicate_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,15 +32,15 @@ def region_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).locations
+    return store.dim_location(store.clean_sales(_raw(spark, data_dir)))
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).products
+    return store.dim_product(store.clean_sales(_raw(spark, data_dir)))
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dates
+    return store.dim_date(store.clean_sales(_raw(spark, data_dir)))
 
 
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,8 @@ def top_branch_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    clean = store.clean_sales(raw)
+    checkpoint_root(spark)
+    clean = store.clean_sales(raw).checkpoint()
     return store.stage_counts(raw, clean, store.build_star(clean))
 
 

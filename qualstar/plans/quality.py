@@ -18,7 +18,6 @@ from qualstar.functions.text import strip
 from qualstar.functions.vocab import UNKNOWN, normalized_key, standardize_gender, standardize_payment, standardize_status
 from qualstar.operators.dedup import dedup_exact
 from qualstar.operators.groups import connected_components, multi_valued_keys
-from qualstar.operators.impute import FROM_HISTORY, ORIGINAL, PLACEHOLDER
 from qualstar.operators.profile import duplicate_counts
 from qualstar.operators.quantiles import approx_quantiles, exact_quantiles
 from qualstar.sources.csv import export_csv
@@ -29,6 +28,9 @@ CANONICAL_STATUSES = ("Completed", "Processing", "Cancelled", "Returned")
 DATE_SENTINELS = ("", "null", "nan", "none")
 ON_TIME = "On-Time (<= 24 hrs)"
 LATE = "Late (> 24 hrs)"
+ORIGINAL = "Original"
+FROM_HISTORY = "Mapped_From_History"
+PLACEHOLDER = "Unknown_Placeholder"
 
 AUDIT_COLUMNS = (
     "customer_email_original",
@@ -348,20 +350,17 @@ def box_stats(capped: DataFrame) -> DataFrame:
     groups = ["is_promotion", "phase"]
     q = exact_quantiles(stacked, "v", [0.25, 0.5, 0.75], groups=groups, names=["q1", "median", "q3"])
     fences = q.select(*groups, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("__lo"), (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("__hi"))
-    whiskers = (
+    low, high = F.col("v") < F.col("__lo"), F.col("v") > F.col("__hi")
+    spread = (
         stacked.join(fences, groups)
         .groupBy(*groups)
         .agg(
-            F.min(F.when(F.col("v") >= F.col("__lo"), F.col("v"))).alias("whisker_low"),
-            F.max(F.when(F.col("v") <= F.col("__hi"), F.col("v"))).alias("whisker_high"),
+            F.min(F.when(~low, F.col("v"))).alias("whisker_low"),
+            F.max(F.when(~high, F.col("v"))).alias("whisker_high"),
+            F.count_if(low | high).cast("long").alias("outliers"),
         )
     )
-    outliers = (
-        stacked.join(whiskers, groups)
-        .groupBy(*groups)
-        .agg(F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))).cast("long").alias("outliers"))
-    )
-    return q.join(whiskers, groups).join(outliers, groups).select(
+    return q.join(spread, groups).select(
         *groups, F.col("n").cast("long").alias("n"), "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
     )
 

@@ -19,6 +19,7 @@ from qualstar.functions.text import strip, title_case
 from qualstar.operators.constraints import assert_no_violations, foreign_key_violations, table_violations
 from qualstar.operators.dedup import dedup_exact
 from qualstar.operators.numbering import number_rows
+from qualstar.session import checkpoint_root
 from qualstar.sources.csv import read_csv_text
 from qualstar.sources.warehouse import Warehouse, new_attempt, now_ntz
 
@@ -154,8 +155,11 @@ class ShopStar:
     fact: DataFrame
 
 
-def build_star(raw: DataFrame) -> ShopStar:
-    clean = clean_orders(raw)
+def build_star(clean: DataFrame) -> ShopStar:
+    """Both dimensions and the fact of the cleaned orders, which are computed
+    once and then read by all three."""
+    checkpoint_root(clean.sparkSession)
+    clean = clean.checkpoint()
     customers = dim_customer(clean)
     products = dim_product(clean)
     return ShopStar(customers, products, fact_sales(clean, customers, products))
@@ -204,7 +208,7 @@ def load_star(spark: SparkSession, raw: DataFrame, root: str) -> ShopStar:
     ones. Returns the star as now stored."""
     wh = shop_warehouse(spark, root)
     wh.init()
-    star = build_star(raw)
+    star = build_star(clean_orders(raw))
     attempt = new_attempt()
     wh.write("dim_customer", star.customers, attempt)
     wh.write("dim_product", star.products, attempt)

@@ -18,8 +18,8 @@ from qualstar.functions.text import STORE_SENTINELS, clean_label, strip
 from qualstar.operators.constraints import assert_no_violations, foreign_key_violations, table_violations
 from qualstar.operators.dedup import keep_first
 from qualstar.operators.groups import multi_valued_keys
-from qualstar.operators.impute import first_known
 from qualstar.operators.numbering import number_rows
+from qualstar.session import checkpoint_root
 from qualstar.sources.warehouse import Warehouse, new_attempt, now_ntz
 
 LABELS = ("branch", "province", "product_name", "category")
@@ -77,11 +77,8 @@ def region_fill(deduped: DataFrame) -> DataFrame:
     """One region per cleaned store code: the first non-empty cleaned region
     in log order, else 'Unknown'."""
     regions = deduped.select(store_code().alias("store_code"), "src_line", region_text().alias("region"))
-    firsts = first_known(regions.where(F.col("region") != ""), "store_code", "region", out="__region")
-    stores = regions.select("store_code").distinct()
-    return stores.join(firsts, "store_code", "left").select(
-        "store_code", F.coalesce("__region", F.lit("Unknown")).alias("region")
-    )
+    first = F.min_by("region", F.when(F.col("region") != "", F.col("src_line")))
+    return regions.groupBy("store_code").agg(F.coalesce(first, F.lit("Unknown")).alias("region"))
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
@@ -297,31 +294,29 @@ def load_star(spark: SparkSession, raw: DataFrame, root: str, report=print) -> S
     """Clean, build, check every constraint, then write the four tables
     (dimensions first) and commit them together. A failed check raises
     before anything is written, so the previous star stays visible."""
-    clean = clean_sales(raw).persist()
-    try:
-        star = build_star(clean)
-        star = StoreStar(*(t.checkpoint(eager=True) for t in (star.locations, star.products, star.dates, star.fact)))
-        counts = {r["stage"]: r["row_count"] for r in stage_counts(raw, clean, star).collect()}
-        report(
-            f"store load: {counts['raw']} raw rows, {counts['raw'] - counts['deduplicated']} repeated sale ids, "
-            f"{counts['valid']} valid sales; tables: Dim_Location {counts['locations']}, "
-            f"Dim_Product {counts['products']}, Dim_Date {counts['dates']}, Fact_Sales {counts['facts']}"
-        )
-        assert_no_violations(constraint_violations(star))
-        wh = store_warehouse(spark, root)
-        wh.init()
-        attempt = new_attempt()
-        for table, df in (
-            ("Dim_Location", star.locations),
-            ("Dim_Product", star.products),
-            ("Dim_Date", star.dates),
-            ("Fact_Sales", star.fact),
-        ):
-            wh.write(table, df, attempt)
-        wh.append_log("load_log", {"loaded_at": now_ntz(), "fact_rows": counts["facts"], "status": "SUCCESS"}, attempt)
-        return current_star(wh)
-    finally:
-        clean.unpersist()
+    checkpoint_root(spark)
+    clean = clean_sales(raw).checkpoint()
+    star = build_star(clean)
+    star = StoreStar(*(t.checkpoint(eager=True) for t in (star.locations, star.products, star.dates, star.fact)))
+    counts = {r["stage"]: r["row_count"] for r in stage_counts(raw, clean, star).collect()}
+    report(
+        f"store load: {counts['raw']} raw rows, {counts['raw'] - counts['deduplicated']} repeated sale ids, "
+        f"{counts['valid']} valid sales; tables: Dim_Location {counts['locations']}, "
+        f"Dim_Product {counts['products']}, Dim_Date {counts['dates']}, Fact_Sales {counts['facts']}"
+    )
+    assert_no_violations(constraint_violations(star))
+    wh = store_warehouse(spark, root)
+    wh.init()
+    attempt = new_attempt()
+    for table, df in (
+        ("Dim_Location", star.locations),
+        ("Dim_Product", star.products),
+        ("Dim_Date", star.dates),
+        ("Fact_Sales", star.fact),
+    ):
+        wh.write(table, df, attempt)
+    wh.append_log("load_log", {"loaded_at": now_ntz(), "fact_rows": counts["facts"], "status": "SUCCESS"}, attempt)
+    return current_star(wh)
 
 
 # Reference SQL (DuckDB) for the duplicate report, used by the tests.

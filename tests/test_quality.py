@@ -7,11 +7,16 @@ import pytest
 from conftest import data_dir
 from helpers import duck, rows_of, sql_rows
 from qualstar.jobs import quality
+from qualstar.operators.constraints import ConstraintError
 from qualstar.operators.quantiles import exact_quantiles
 from qualstar.plans import quality as q
 from qualstar.plans import quality_sql as qs
+from qualstar.plans import quality_star
+from qualstar.plans.quality_star import FACT_TRANSACTIONS_SQL
+from qualstar.sources.tables import read_table
 
 CASES = [
+    ("load_star", quality.load_star, FACT_TRANSACTIONS_SQL),
     ("impute_contacts", quality.impute_contacts, qs.IMPUTE_CONTACTS_SQL),
     ("resolve_order_dates", quality.resolve_order_dates, qs.RESOLVE_ORDER_DATES_SQL),
     ("dedup_exact", quality.dedup_exact, qs.DEDUP_EXACT_SQL),
@@ -203,3 +208,23 @@ def test_report_agrees_with_the_stage_queries(spark):
     capped = quality.outliers(spark, d).where("transaction_amount <> transaction_amount_before_cap").count()
     assert rep["Outliers Capped (Non-Promo)"] == (0, capped)
     assert rep["Mismatched Transaction Amounts"][1] == 0
+
+
+def test_star_keeps_every_row_and_survives_a_failed_load(spark, scratch):
+    d = data_dir("odd")
+    raw = read_table(spark, d, "ecommerce_raw")
+    clean = q.clean_transactions(raw).checkpoint()
+    contacts = q.customer_contacts(q.read_raw(raw)).checkpoint()
+    star = quality_star.load_star(spark, clean, contacts, scratch)
+    assert star.fact.count() == clean.count()
+    assert star.customers.where("customer_key = 0").count() == star.dates.where("date_key = 0").count() == 1
+    before = rows_of(star.fact)
+    # Transactions of customers without contacts break a key, so this load must leave the first one in place.
+    with pytest.raises(ConstraintError):
+        quality_star.load_star(spark, clean, contacts.limit(0), scratch)
+    assert rows_of(quality_star.current_star(quality_star.star_warehouse(spark, scratch)).fact) == before
+
+
+def test_quantile_rounds_do_not_shuffle_values_on_their_groups(spark):
+    plan = quality.box_stats(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan

@@ -90,7 +90,7 @@ def test_numbering_is_stable_under_repartitioning(spark):
 
 def test_key_checks_catch_a_broken_star(spark):
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/web_orders.parquet")
-    star = shop_plan.build_star(raw)
+    star = shop_plan.build_star(shop_plan.clean_orders(raw))
     assert all(r["violations"] == 0 for r in shop_plan.key_violations(star).collect())
     broken = shop_plan.ShopStar(star.customers.unionByName(star.customers.limit(1)), star.products, star.fact)
     bad = {(r["table_name"], r["rule"]): r["violations"] for r in shop_plan.key_violations(broken).collect()}
