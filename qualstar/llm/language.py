@@ -23,6 +23,8 @@ from qualstar.sources.tables import read_table
 
 #: Whole documents that each language is learned from at most, picked by a hash of doc_id.
 TRAINING_DOCUMENTS = 3000
+#: Parts that the hash deals the documents of a language into.
+HASH_PARTS = 256
 #: Distinct symbols: the most frequent bytes, and one for all others.
 SYMBOLS = 40
 CONTEXT = 3
@@ -95,8 +97,13 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageM
     """Learn every non-null `lang` from at most `documents` whole texts of it. `labelled` needs
     doc_id, text and lang; null texts are left out. Without rows, the model knows no language."""
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = rows.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
+    # Whole parts are taken while there is room, so only the last part of a language is ranked.
+    parted = rows.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(HASH_PARTS)).alias("part"))
+    earlier = Window.partitionBy("lang").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    room = parted.groupBy("lang", "part").agg(F.count("*").alias("n"))
+    room = room.select("lang", "part", (documents - F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("room")).where("room > 0")
+    order = Window.partitionBy("lang", "part").orderBy(F.xxhash64("doc_id"), "doc_id")
+    picked = parted.join(F.broadcast(room), ["lang", "part"]).withColumn("place", F.row_number().over(order)).where("place <= room")
     sample = rows.join(F.broadcast(picked.select("doc_id")), "doc_id").select("lang", "text")
     counted = sample.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counted["lang"].unique())
