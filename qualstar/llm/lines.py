@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qualstar.session import stored
 from qualstar.sources.tables import read_table
 
 #: Characters of the shortest run that counts as repeated, its line feeds included.
@@ -56,10 +57,11 @@ def _common_prefix(a: Column, b: Column) -> Column:
 def repeated_runs(docs: DataFrame, run_chars: int = RUN_CHARS) -> DataFrame:
     """Runs of lines that also start earlier, in a smaller doc_id or higher up in the same
     document: doc_id, first_line and last_line. Runs may overlap."""
-    found = fingerprints(docs, run_chars)
+    # Both are stored, so that Spark shuffles them for the join alone and can split a frequent gram.
+    found = stored(fingerprints(docs, run_chars), "line-fingerprints")
     place = F.struct("doc_id", "line")
     first = found.groupBy("gram").agg(F.min(F.struct("doc_id", "line", "before", "after")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = found.join(first.drop("n"), "gram").where(place > F.struct("first.doc_id", "first.line"))
+    again = found.join(stored(first.drop("n"), "first-lines"), "gram").where(place > F.struct("first.doc_id", "first.line"))
     up = _common_prefix(F.reverse("before"), F.reverse("first.before"))
     down = _common_prefix(F.col("after"), F.col("first.after"))
     return again.select("doc_id", (F.col("line") - up).alias("first_line"), (F.col("line") + F.col("n_lines") - 1 + down).alias("last_line"))
