@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from qualstar.llm.shingles import mix, shingle_sets
 from qualstar.operators.groups import component_labels
-from qualstar.session import checkpoint_root
+from qualstar.session import checkpoint_root, stored
 from qualstar.sources.tables import read_table
 
 #: Sets up to this size are indexed by single shingles: segments would be too few to rely on.
@@ -177,7 +177,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = 75) -> Da
     members = meets.union(meets.select("hub", "hub").distinct())
     members = members.join(keys, "set_key").select("hub", "doc_id").checkpoint()
 
-    sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    # Stored, so that the join with it can split a large group.
+    sizes = stored(members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "group-sizes")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = members.join(sizes, "hub").select("hub", "doc_id", block.alias("own"), other.alias("other"))
