@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in sequences of 4096 ids."""
+    """Tokenise the documents and place their ids in sequences of 4096."""
     return packing.pack_texts(docs)
 
 
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents; returns the packed pieces."""
+    """Apply all stages to the documents; returns the packed pieces with their token ids."""
     docs = read_table(spark, data_dir, "documents")
     folder = scratch_path(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from qualstar.session import checkpoint_root
+from qualstar.session import checkpoint_root, stored
 from qualstar.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -243,12 +243,18 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents; per piece the checksum of its ids instead of the ids themselves."""
-    return pack_texts(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    packed = pack_texts(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """As `packed_documents`, for any documents. The folder of the tokenizer files defaults to
-    the environment variable TOKENIZER_DIR."""
+    """Tokenise documents and place their pieces in sequences: the columns of `token_pieces`, the
+    ids among them, with those of `pack`. Documents may repeat. The folder of the tokenizer files
+    defaults to the environment variable TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], _TOKENIZER)
-    pieces = token_pieces(docs, path)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    # Packing needs the lengths alone; the ids are joined to the places by a number of the row, as
+    # the pieces of repeated documents share doc_id and piece.
+    pieces = stored(token_pieces(docs, path).withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+    placed = pack(pieces.drop("ids"))
+    # The places are the small side: hashing them spares a sort of the ids.
+    return placed.hint("shuffle_hash").join(pieces.select("_row", "ids"), "_row").drop("_row")
