@@ -1,11 +1,11 @@
 """Main text of web pages by composite text density.
 
 A page is parsed into its block elements; inline markup belongs to the text around it. Elements
-that never hold an article (menus, forms, scripts, adverts and the like) are left out. Every
-other element gets a density: its characters per tag, lowered by the share that stands in links.
-The element whose children have the largest sum of densities holds the article. The smallest
-density on its path to the body is the threshold: the choice widens to an outer element if all
-that this adds is at least as dense.
+marked as menus, forms, adverts and the like are left out. Every other element gets a density: its characters per tag, lowered by
+the share that stands in links. The element whose children have the largest sum of densities holds
+the article, or its largest part. What stands next to it and around it is then judged piece by
+piece: headings, text blocks and sections belong to the article unless they are mostly links, and
+other elements if they have at least half as many unlinked characters per tag as the whole page.
 """
 
 from __future__ import annotations
@@ -26,11 +26,15 @@ BLOCKS = frozenset(
     " thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = HEADINGS | frozenset("article blockquote details dl figure ol p pre section table ul".split())
+ARTICLES = frozenset(("article", "main"))
 #: Elements whose text is never part of an article.
 SKIPPED = frozenset(
-    "aside audio button canvas dialog fieldset footer form head iframe menu nav noscript object script search select"
-    " style svg template textarea title video".split()
+    "audio button canvas head iframe noscript object script select style svg template textarea title video".split()
 )
+#: Elements that stand beside an article, though some pages wrap it in one.
+MARKED = frozenset("aside dialog fieldset footer form menu nav search".split())
 #: Words in a class, id or role that mark the same kinds of elements.
 SKIPPED_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary"
@@ -48,12 +52,21 @@ _SPACES = re.compile(r"\s+")
 
 
 class Element:
-    __slots__ = ("chars", "children", "link_chars", "link_tags", "parent", "tag", "tags")
+    """`own` counts characters, those in links, tags and links outside inner elements."""
 
-    def __init__(self, tag: str, parent: Element | None):
-        self.tag, self.parent, self.children = tag, parent, []
+    __slots__ = ("chars", "children", "link_chars", "link_tags", "marks", "own", "parent", "tag", "tags")
+
+    def __init__(self, tag: str, parent: Element | None, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.marks, self.children = tag, parent, marks, []
+        self.own = [0, 0, 0, 0]
         self.chars = self.link_chars = self.tags = self.link_tags = 0
 
+    def elements(self) -> list[Element]:
+        return [x for x in self.children if isinstance(x, Element)]
+
+    def mostly_text(self) -> bool:
+        return self.chars > 2 * self.link_chars
+
 
 class PageTree(HTMLParser):
     """Block elements of a page with their texts (as strings among the children) and counts."""
@@ -76,22 +89,23 @@ class PageTree(HTMLParser):
                 self._end(other, _ENDS_STOP)
         if tag in VOID:
             if not self.skipping:
-                self.at.tags += 1
+                self.at.own[2] += 1
                 if tag in ("br", "hr"):
                     self.at.children.append(" ")
             return
-        out = self._left_out(tag, attrs)
+        out = tag in SKIPPED or _hidden(attrs)
         self.open.append((tag, self.at, out))
         self.skipping += out
         self.links += tag == "a"
         if self.skipping:
             return
-        if tag in BLOCKS:
-            inner = Element(tag, self.at)
+        marks = self._marks(tag, attrs)
+        if tag in BLOCKS or marks:
+            inner = Element(tag, self.at, marks)
             self.at.children.append(inner)
             self.at = inner
-        self.at.tags += 1
-        self.at.link_tags += tag == "a"
+        self.at.own[2] += 1
+        self.at.own[3] += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         for k in range(len(self.open) - 1, -1, -1):
@@ -103,17 +117,19 @@ class PageTree(HTMLParser):
         if not self.skipping:
             self.at.children.append(data)
             n = len(data) - data.count(" ")
-            self.at.chars += n
-            self.at.link_chars += n * (self.links > 0)
-
-    def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        named = [v or "" for k, v in attrs if k in ("class", "id", "role")]
-        words = re.split(r"[^a-z]+", " ".join(named).lower())
-        within = any(t in ("article", "main") for t, _, _ in self.open)
-        if tag in SKIPPED or (tag == "header" or "header" in words) and not within:
-            return True
-        hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" or k == "style" and "display:none" in (v or "").replace(" ", "") for k, v in attrs)
-        return hidden or tag not in ("article", "main") and not SKIPPED_WORDS.isdisjoint(words) or tag == "article" and "comment" in words
+            self.at.own[0] += n
+            self.at.own[1] += n * (self.links > 0)
+
+    def _marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        """What tells that an element stands beside the article."""
+        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        words = frozenset(re.split(r"[^a-z]+", named)) if named else frozenset()
+        marks = words & SKIPPED_WORDS if tag not in ARTICLES else words & {"comment"} if tag == "article" else frozenset()
+        if tag in MARKED:
+            marks |= {tag}
+        if (tag == "header" or "header" in words) and tag not in ARTICLES and not any(t in ARTICLES for t, _, _ in self.open[:-1]):
+            marks |= {"header"}
+        return marks
 
     def _end(self, tag: str, stop: tuple | frozenset) -> None:
         for k in range(len(self.open) - 1, -1, -1):
@@ -131,6 +147,43 @@ class PageTree(HTMLParser):
         del self.open[k:]
 
 
+def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(k == "hidden" or k == "aria-hidden" and v == "true" or k == "style" and "display:none" in (v or "").replace(" ", "") for k, v in attrs)
+
+
+def _counted(body: Element) -> list[Element]:
+    """All elements, parents before their children, with the counts of all they hold."""
+    nodes = [body]
+    for node in nodes:  # grows while it runs
+        node.chars, node.link_chars, node.tags, node.link_tags = node.own
+        nodes += node.elements()
+    for node in reversed(nodes):
+        if outer := node.parent:
+            outer.chars += node.chars
+            outer.link_chars += node.link_chars
+            outer.tags += node.tags
+            outer.link_tags += node.link_tags
+    return nodes
+
+
+def _holders(nodes: list[Element]) -> set[int]:
+    """Elements that are or hold an article or main element with more text than links."""
+    found = set()
+    for node in reversed(nodes):
+        if node.tag in ARTICLES and not node.marks and node.mostly_text():
+            found.add(id(node))
+        if id(node) in found and node.parent:
+            found.add(id(node.parent))
+    return found
+
+
+def _drop_marked(nodes: list[Element]) -> None:
+    """Take out marked elements."""
+    for node in nodes:
+        if node.marks:
+            node.children, node.own = [], [0, 0, 0, 0]
+
+
 def _density(node: Element, body: Element) -> float:
     """Composite text density: characters per tag, times a logarithm that shrinks with links."""
     if not node.chars:
@@ -141,29 +194,47 @@ def _density(node: Element, body: Element) -> float:
     return node.chars / tags * max(math.log(node.chars / link_chars * tags / link_tags) / math.log(max(base, 1.0001)), 0.0)
 
 
-def _article(body: Element) -> Element:
-    nodes = [body]
-    for node in nodes:  # grows while it runs: parents come before their children
-        nodes += [x for x in node.children if isinstance(x, Element)]
-    for node in reversed(nodes):
-        if node.parent:
-            for count in ("chars", "link_chars", "tags", "link_tags"):
-                setattr(node.parent, count, getattr(node.parent, count) + getattr(node, count))
+def _keep_article(body: Element) -> None:
+    """Reduce a page to its article."""
+    nodes = _counted(body)
+    least = (body.chars - body.link_chars) / max(body.tags, 1) / 2
+    _drop_marked(nodes)
+    nodes = _counted(body)
     density = {id(n): _density(n, body) for n in nodes}
-    inner = [n for n in nodes if any(isinstance(x, Element) for x in n.children)]
+    inner = [n for n in nodes if n.elements()]
     if not inner:
-        return body
-    best = max(inner, key=lambda n: sum(density[id(x)] for x in n.children if isinstance(x, Element)))
-    path = [best]
+        return
+    path = [max(inner, key=lambda n: sum(density[id(x)] for x in n.elements()))]
     while path[-1].parent:
         path.append(path[-1].parent)
-    threshold = min(density[id(n)] for n in path)
-    chosen = best
-    for outer, within in zip(path[1:], path):
-        added = [x for x in outer.children if isinstance(x, Element) and x is not within and x.chars]
-        if outer.tag in ("article", "main") or all(density[id(x)] >= threshold for x in added):
-            chosen = outer
-    return chosen
+    whole = max((k for k, n in enumerate(path) if n.tag in ARTICLES), default=0)
+    in_article, holders = path[whole].tag in ARTICLES, _holders(nodes)
+    headed = {id(n) for n in nodes if n.tag in HEADINGS and n.chars}
+    for node in reversed(nodes):
+        if id(node) in headed and node.parent:
+            headed.add(id(node.parent))
+
+    def dense(chars: int, link_chars: int, tags: int) -> bool:
+        return chars > 2 * link_chars and (chars - link_chars) / max(tags, 1) >= least
+
+    def belongs(x: Element, beside: bool) -> bool:
+        if in_article:  # the page marks its articles, so only others and a title are added
+            return x.tag in ARTICLES and id(x) in holders or beside and x.tag in HEADINGS and x.mostly_text()
+        return beside and x.mostly_text() and (x.tag in TEXT_BLOCKS or id(x) in headed) or dense(x.chars, x.link_chars, x.tags)
+
+    todo = [(outer, within) for outer, within in zip(path[whole + 1 :], path[whole:])]
+    while todo:
+        outer, within = todo.pop()
+        text = not in_article and dense(*outer.own[:3])
+        kept = []
+        for x in outer.children:
+            if isinstance(x, str):
+                kept.append(x if text else " ")
+                continue
+            kept.append(x)
+            if x is not within and not belongs(x, within is not None):
+                todo.append((x, None))  # parts of it may still belong
+        outer.children = kept
 
 
 def main_text(html: str | None) -> str:
@@ -173,13 +244,17 @@ def main_text(html: str | None) -> str:
     page = PageTree()
     page.feed(html)
     page.close()
+    _keep_article(page.body)
     lines, held = [], []
-    todo: list[Element | str | None] = [_article(page.body)]
+    todo: list[Element | str | None] = [page.body]
     while todo:  # None marks the end of a block
         x = todo.pop()
         if isinstance(x, str):
             held.append(x)
             continue
+        if x is not None and x.tag not in BLOCKS:
+            todo += reversed(x.children)
+            continue
         if text := _SPACES.sub(" ", "".join(held)).strip():
             lines.append(text)
         held = []

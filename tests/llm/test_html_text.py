@@ -27,6 +27,23 @@ def test_article_without_article_element():
     assert main_text(page).split("\n") == [("A long text. " * 20).strip(), ("More of it. " * 9).strip()]
 
 
+def _paragraphs(n, name):
+    return [f"{name}{k} " + "word " * 49 + "end." for k in range(n)]
+
+
+def _tagged(blocks):
+    return "".join(f"<p>{b}</p>" for b in blocks)
+
+
+def test_sections_without_article_element():
+    first, second, third = _paragraphs(6, "a"), _paragraphs(5, "b"), ["Short closing words."]
+    sections = f"<section>{_tagged(first)}</section><section>{_tagged(second)}</section><section><h2>End</h2>{_tagged(third)}</section>"
+    wanted = ["Title", *first, *second, "End", *third]
+    menu = "<div>" + "<a href=x>Some page</a> " * 30 + "</div>"
+    for page in (f"<h1>Title</h1>{sections}", f"{menu}<h1>Title</h1>{sections}<div>Imprint</div>", f"<div><div><h1>Title</h1></div><div>{sections}</div></div>{menu}"):
+        assert main_text(f"<body>{page}</body>").split("\n") == wanted
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain text"), (4, "<p>"), (5, "<div>" * 3000 + "deep"), (6, "</p></b>x<![CDATA[y"), (7, "<script>never closed")]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame([(*r, "old") for r in rows], "page_id long, html string, text string")).collect()}
