@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
 A page is parsed into its block elements; inline markup belongs to the text around it. Elements
-marked as menus, forms, adverts and the like are left out. Every other element gets a density: its characters per tag, lowered by
+marked as menus, forms, adverts and the like are left out, unless they turn out to wrap an article
+or, where the page marks none, most of its text. Every other element gets a density: its characters per tag, lowered by
 the share that stands in links. The element whose children have the largest sum of densities holds
 the article, or its largest part. What stands next to it and around it is then judged piece by
 piece: headings, text blocks and sections belong to the article unless they are mostly links, and
@@ -40,8 +41,10 @@ SKIPPED_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary"
     " contentinfo cookie cookies disclaimer discussion disqus footer masthead menu menubar modal nav navbar navigation"
     " newsletter notice notification pagination popup promo promotion related replies search share sharing sidebar"
-    " signup social sponsor sponsored subscribe toolbar widget".split()
+    " signup social sponsor sponsored subscribe toolbar".split()
 )
+#: Names such as has-sidebar tell what stands beside an element.
+_BESIDE = re.compile(r"\b(?:has|no|with|without)[-_][a-z]+")
 #: A start tag of the first kind ends an open element of the second.
 _ENDS = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -123,7 +126,7 @@ class PageTree(HTMLParser):
     def _marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
         """What tells that an element stands beside the article."""
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        words = frozenset(re.split(r"[^a-z]+", named)) if named else frozenset()
+        words = frozenset(re.split(r"[^a-z]+", _BESIDE.sub(" ", named))) if named else frozenset()
         marks = words & SKIPPED_WORDS if tag not in ARTICLES else words & {"comment"} if tag == "article" else frozenset()
         if tag in MARKED:
             marks |= {tag}
@@ -178,10 +181,13 @@ def _holders(nodes: list[Element]) -> set[int]:
 
 
 def _drop_marked(nodes: list[Element]) -> None:
-    """Take out marked elements."""
+    """Take out marked elements, except those around an article or, on pages without one, around
+    most of the unlinked text. Next to a short article, a footer or discussion can be longer."""
+    body, holders = nodes[0], _holders(nodes)
     for node in nodes:
-        if node.marks:
-            node.children, node.own = [], [0, 0, 0, 0]
+        if node.marks and id(node) not in holders:
+            if id(body) in holders or 2 * (node.chars - node.link_chars) <= body.chars - body.link_chars:
+                node.children, node.own = [], [0, 0, 0, 0]
 
 
 def _density(node: Element, body: Element) -> float:

@@ -44,6 +44,27 @@ def test_sections_without_article_element():
         assert main_text(f"<body>{page}</body>").split("\n") == wanted
 
 
+def test_marked_wrappers_keep_what_they_wrap():
+    blocks = _paragraphs(4, "a")
+    menu = "<nav><a href=x>Home</a></nav><div class=sidebar><p>Most read today</p></div>"
+    for wrapper in ("div class=elementor-widget-container", "div class='content has-sidebar'", "div class='layout no-sidebar'", "form", "div class=page-banner", "span class=share"):
+        tag = wrapper.split()[0]
+        for inner in (f"<article>{_tagged(blocks)}</article>", f"<div>{_tagged(blocks)}</div>"):
+            assert main_text(f"<body><{wrapper}>{menu}{inner}</{tag}></body>").split("\n") == blocks, wrapper
+    widgets = "".join(f"<div class=elementor-widget-container><p>{b}</p></div>" for b in blocks)
+    assert main_text(f"<body>{menu}<main>{widgets}</main></body>").split("\n") == blocks
+
+
+def test_footer_longer_than_the_article():
+    assert main_text("<article><h1>News</h1><p>Short.</article><footer>A long line about who holds the rights.</footer>") == "News\nShort."
+
+
+def test_long_discussion_is_left_out():
+    blocks = _paragraphs(2, "a")
+    talk = "<section class=comments>" + "".join(f"<article class=comment>{b}</article>" for b in _paragraphs(9, "c")) + "</section>"
+    assert main_text(f"<main><article>{_tagged(blocks)}</article>{talk}</main>").split("\n") == blocks
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain text"), (4, "<p>"), (5, "<div>" * 3000 + "deep"), (6, "</p></b>x<![CDATA[y"), (7, "<script>never closed")]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame([(*r, "old") for r in rows], "page_id long, html string, text string")).collect()}
