@@ -18,8 +18,12 @@ from qualstar.sources.tables import read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language; fill in the language where it is missing. The
-    languages are learned from the labelled documents."""
-    found = language.predict(docs, language.train(docs)).select("doc_id", "lang_pred")
+    languages are learned from the labelled documents. Without any, all texts with a letter are
+    kept and their language stays missing."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predict(docs, model).select("doc_id", "lang_pred")
     kept = docs.join(found.where(F.col("lang_pred") != language.UNKNOWN), "doc_id")
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -1,0 +1,8 @@
+import corpus_pipeline
+
+
+def test_documents_without_any_label_are_kept(spark):
+    rows = [(1, "some text", None), (2, "12 ... 34", None), (3, None, None), (4, "текст", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(tuple(r) for r in kept) == [rows[0], rows[3]]
