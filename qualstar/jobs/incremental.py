@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualstar.plans import incremental as inc
+from qualstar.plans.repair import repair_quarantine
 from qualstar.session import scratch_path
 from qualstar.sources.tables import read_table
 from qualstar.sources.warehouse import Warehouse
@@ -82,6 +83,11 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.quarantine_table(loaded_warehouse(spark, data_dir))
 
 
+def repaired_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all batches, then repair the quarantine; returns the orders this recovers."""
+    return repair_quarantine(loaded_warehouse(spark, data_dir), read_table(spark, data_dir, "order_batches"))
+
+
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_warehouse(spark, data_dir).read("dim_date")
 

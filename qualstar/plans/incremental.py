@@ -19,9 +19,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -73,6 +74,7 @@ SCHEMAS = {
         ("payment_method", _S),
         ("sales_channel", _S),
         ("updated_at", _T),
+        ("source_batch", _S),
     ),
     "quarantine": _schema(
         ("order_id", _S),
@@ -95,9 +97,11 @@ SCHEMAS = {
         ("rows_digest", _S),
     ),
     "seed_log": _schema(("table_name", _S), ("seeded_at", _T), ("rows", _L), ("status", _S)),
+    "quarantine_removed": _schema(("source_batch", _S), ("src_line", _L)),
+    "repair_log": _schema(("repaired_at", _T), ("rows_repaired", _L), ("rows_loaded", _L), ("status", _S)),
 }
 
-FACT_COLUMNS = [f.name for f in SCHEMAS["fact_sales"].fields]
+FACT_COLUMNS = [f.name for f in SCHEMAS["fact_sales"].fields if f.name != "source_batch"]
 QUARANTINE_COLUMNS = ["quarantine_id", "order_id", "customer_id", "product_id", "reason_code", "source_batch"]
 RUN_LOG_COLUMNS = [f.name for f in SCHEMAS["run_log"].fields if f.name != "rows_digest"]
 BATCH_COLUMNS = {
@@ -133,7 +137,7 @@ COMPARED = ["quantity", "unit_price", "discount_pct", "gross_amount", "net_amoun
 
 
 def retail_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root, SCHEMAS, logs=["run_log", "seed_log"])
+    return Warehouse(spark, root, SCHEMAS, logs=["run_log", "seed_log", "repair_log"])
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -178,7 +182,8 @@ def _committed_runs(wh: Warehouse) -> DataFrame:
 
 def visible_quarantine(wh: Warehouse) -> DataFrame:
     """Quarantine rows of the latest committed run of every batch (a replayed
-    batch replaces its rows), numbered 1..n in (batch, source line) order.
+    batch replaces its rows) that no repair has removed, numbered 1..n in
+    (batch, source line) order.
 
     The ids are a function of the visible rows, so they are assigned here
     rather than stored: a replayed or resumed batch can never leave a gap.
@@ -186,13 +191,13 @@ def visible_quarantine(wh: Warehouse) -> DataFrame:
     runs = _committed_runs(wh)
     latest = runs.groupBy("batch_name").agg(F.max_by(ATTEMPT, "run_id").alias(ATTEMPT))
     rows = wh.read("quarantine", [r[ATTEMPT] for r in latest.collect()])
+    rows = rows.join(wh.read("quarantine_removed"), ["source_batch", "src_line"], "left_anti")
     return number_rows(rows, ["source_batch", "src_line"], "quarantine_id")
 
 
 def loaded_facts(wh: Warehouse) -> DataFrame:
     """Visible fact rows with ``loaded_batch``, the batch that inserted them."""
-    runs = _committed_runs(wh).select(ATTEMPT, F.col("batch_name").alias("loaded_batch"))
-    return wh.read_all("fact_sales").join(F.broadcast(runs), ATTEMPT).drop(ATTEMPT)
+    return wh.read("fact_sales").withColumnRenamed("source_batch", "loaded_batch")
 
 
 # --- validation and derivation -----------------------------------------------
@@ -209,20 +214,29 @@ def discount_absent(rows: DataFrame) -> DataFrame:
     return rows.groupBy("batch_name").agg((F.count("discount_pct") == 0).alias("__no_discount"))
 
 
-def validate(rows: DataFrame, customer_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
+def validate(
+    rows: DataFrame, customer_ids: DataFrame, product_ids: DataFrame, no_discount: DataFrame | bool | None = None
+) -> DataFrame:
     """Every row with ``is_valid`` and the first failing rule as ``reason_code``,
     plus the parsed ``__ts``, ``__q``, ``__p``, ``__d`` used by :func:`derive`.
 
-    Ids are compared exactly (untrimmed, case-sensitive) with the masters; the
-    id sets are joined, and adaptive execution broadcasts them when small.
-    Columns that the rows lack count as null.
+    Ids are compared exactly (untrimmed, case-sensitive) with the masters,
+    where they are unique. The joins have no aggregation on either side, so
+    Spark broadcasts small masters and splits a customer with many orders.
+    Columns that the rows lack count as null. ``no_discount`` says which
+    batches lack discounts, as :func:`discount_absent` or for all rows
+    at once; without it, the rows themselves tell.
     """
     rows = fill_absent_columns(rows)
-    cust = customer_ids.select(F.col("customer_id").alias("__cid")).distinct()
-    prod = product_ids.select(F.col("product_id").alias("__pid")).distinct()
+    if isinstance(no_discount, bool):
+        flagged = rows.withColumn("__no_discount", F.lit(no_discount))
+    else:  # one row for each batch
+        absent = discount_absent(rows) if no_discount is None else no_discount
+        flagged = rows.join(F.broadcast(absent), "batch_name", "left")
+    cust = customer_ids.select(F.col("customer_id").alias("__cid"))
+    prod = product_ids.select(F.col("product_id").alias("__pid"))
     df = (
-        rows.join(F.broadcast(discount_absent(rows)), "batch_name", "left")  # one row for each batch
-        .join(cust, F.col("customer_id") == F.col("__cid"), "left")
+        flagged.join(cust, F.col("customer_id") == F.col("__cid"), "left")
         .join(prod, F.col("product_id") == F.col("__pid"), "left")
     )
     text = F.coalesce(F.col("order_datetime"), F.col("order_date"))
@@ -328,8 +342,32 @@ def next_run_id(wh: Warehouse) -> int:
     return (wh.log("run_log").agg(F.max("run_id")).first()[0] or 0) + 1
 
 
+def new_orders(merged: DataFrame, facts: DataFrame) -> DataFrame:
+    """The merged orders that the fact does not hold yet.
+
+    The fact is first narrowed to the order ids of ``merged``: Spark broadcasts
+    those of a small batch and builds a Bloom filter from those of a large one,
+    so the order ids loaded long ago are read but not shuffled.
+    """
+    known = facts.select("order_id").join(merged.select("order_id"), "order_id", "left_semi")
+    return merged.join(known, "order_id", "left_anti")
+
+
+def _written(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Write the rows and return how many there were, counted on the way."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("n")))
+    return seen.get["n"]
+
+
+def _together(*writes: Callable[[], int | None]) -> list[int | None]:
+    """Run independent writes at the same time, so that small ones don't wait for each other."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        return [done.result() for done in [pool.submit(write) for write in writes]]
+
+
 def _write_batch(
-    wh: Warehouse, rows: DataFrame, attempt: str, visible: list[str], step: Callable[[str], None]
+    wh: Warehouse, rows: DataFrame, no_discount: bool, attempt: str, visible: list[str], step: Callable[[str], None]
 ) -> dict[str, int]:
     """Write one batch's quarantine rows, new dates and new facts under ``attempt``, where
     nobody sees them before the commit. Returns the row counts for the run log."""
@@ -337,30 +375,26 @@ def _write_batch(
     customers, products = wh.read("dim_customer", visible), wh.read("dim_product", visible)
     staging = scratch_path(spark, "retail-staging")
     try:
-        checked = validate(rows, customers, products).persist()
+        checked = validate(rows, customers, products, no_discount).persist()
         try:
             rejected = checked.where(~F.col("is_valid")).withColumnRenamed("batch_name", "source_batch")
-            wh.write("quarantine", rejected, attempt)
+            merged = merge_versions(derive(checked.where(F.col("is_valid"))))
+            n_rejected, n_valid = _together(
+                lambda: _written(rejected, lambda df: wh.write("quarantine", df, attempt)),
+                lambda: _written(merged, lambda df: df.write.parquet(staging)),
+            )
             step("quarantined")
-            merge_versions(derive(checked.where(F.col("is_valid")))).write.parquet(staging)
         finally:
             checked.unpersist()
-        merged = spark.read.parquet(staging)
+        merged = spark.read.schema(merged.schema).parquet(staging).withColumnRenamed("batch_name", "source_batch")
 
         new_dates = date_rows(merged).join(wh.read("dim_date", visible).select("date_key"), "date_key", "left_anti")
-        wh.write("dim_date", new_dates, attempt)
-        fresh = merged.join(wh.read("fact_sales", visible).select("order_id"), "order_id", "left_anti")
-        wh.write("fact_sales", resolve_keys(fresh, customers, products), attempt)
-
-        def counted(df: DataFrame, name: str) -> DataFrame:
-            return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
-
-        counts = (
-            counted(merged, "rows_valid")
-            .unionByName(counted(wh.read("quarantine", [attempt]), "rows_rejected"))
-            .unionByName(counted(wh.read("fact_sales", [attempt]), "rows_loaded"))
+        fresh = resolve_keys(new_orders(merged, wh.read("fact_sales", visible)), customers, products)
+        _, n_loaded = _together(
+            lambda: wh.write("dim_date", new_dates, attempt),
+            lambda: _written(fresh, lambda df: wh.write("fact_sales", df, attempt)),
         )
-        return {r["name"]: r["n"] for r in counts.collect()}
+        return {"rows_valid": n_valid, "rows_rejected": n_rejected, "rows_loaded": n_loaded}
     finally:
         remove_own_folder(spark, staging)
 
@@ -389,11 +423,12 @@ def load_batches(
         return logged
     step = on_step or (lambda b, s: None)
     visible = wh.committed()
+    absent = {r[0]: r[1] for r in discount_absent(fill_absent_columns(rows)).collect()}  # one row for each batch
     for run_id, batch in enumerate(batches, next_run_id(wh)):
         attempt = new_attempt()
         row = {"run_id": run_id, "batch_name": batch, "started_at": now_ntz()}
         try:
-            counts = _write_batch(wh, rows.where(F.col("batch_name") == batch), attempt, visible, partial(step, batch))
+            counts = _write_batch(wh, rows.where(F.col("batch_name") == batch), absent.get(batch, False), attempt, visible, partial(step, batch))
             step(batch, "written")
         except BaseException:
             wh.append_log("run_log", row | {"ended_at": now_ntz(), "status": "FAILED"}, attempt)
