@@ -27,7 +27,7 @@ def read_text_nulls(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> Da
     tokens = list(tokens)
     return df.select(
         *[
-            null_if_in(F.col(f.name), tokens).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+            null_if_in(F.col(f"`{f.name}`"), tokens).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
             for f in df.schema.fields
         ]
     )
