@@ -2,17 +2,20 @@
 
 A page is parsed into its block elements; inline markup belongs to the text around it. Elements
 marked as menus, forms, adverts and the like are left out, unless they turn out to wrap an article
-or, where the page marks none, most of its text. Every other element gets a density: its characters per tag, lowered by
+or, where the page marks none, most of its text. A name that only hints at such an element, like
+"related-work", leaves it to the density. Every other element gets a density: its characters per tag, lowered by
 the share that stands in links. The element whose children have the largest sum of densities holds
 the article, or its largest part. What stands next to it and around it is then judged piece by
 piece: headings, text blocks and sections belong to the article unless they are mostly links, and
-other elements if they have at least half as many unlinked characters per tag as the whole page.
+other elements if they have at least half as many unlinked characters per tag as the thinnest
+element on the way from the article to the body.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -36,13 +39,18 @@ SKIPPED = frozenset(
 )
 #: Elements that stand beside an article, though some pages wrap it in one.
 MARKED = frozenset("aside dialog fieldset footer form menu nav search".split())
-#: Words in a class, id or role that mark the same kinds of elements.
+#: Words in a class, id or role that mark the same kinds of elements, if a name has no others than
+#: these and those of LAYOUT_WORDS: "related-posts" is a mark, "related-work" may head a chapter.
 SKIPPED_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary"
-    " contentinfo cookie cookies disclaimer discussion disqus footer masthead menu menubar modal nav navbar navigation"
+    " contentinfo cookie cookies disclaimer disqus footer masthead menu menubar modal nav navbar navigation"
     " newsletter notice notification pagination popup promo promotion related replies search share sharing sidebar"
     " signup social sponsor sponsored subscribe toolbar".split()
 )
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons col column container content form global inner item items left links list main outer"
+    " page panel post posts right row section site slot stories text thread top unit user view widget widgets wrap wrapper".split()
+)
 #: Names such as has-sidebar tell what stands beside an element.
 _BESIDE = re.compile(r"\b(?:has|no|with|without)[-_][a-z]+")
 #: A start tag of the first kind ends an open element of the second.
@@ -55,12 +63,13 @@ _SPACES = re.compile(r"\s+")
 
 
 class Element:
-    """`own` counts characters, those in links, tags and links outside inner elements."""
+    """`own` counts characters, those in links, tags and links outside inner elements. `hinted`
+    elements have a name that may tell what they are; their density decides."""
 
-    __slots__ = ("chars", "children", "link_chars", "link_tags", "marks", "own", "parent", "tag", "tags")
+    __slots__ = ("chars", "children", "hinted", "link_chars", "link_tags", "marks", "own", "parent", "tag", "tags")
 
-    def __init__(self, tag: str, parent: Element | None, marks: frozenset[str] = frozenset()):
-        self.tag, self.parent, self.marks, self.children = tag, parent, marks, []
+    def __init__(self, tag: str, parent: Element | None, marks: frozenset[str] = frozenset(), hinted: bool = False):
+        self.tag, self.parent, self.marks, self.hinted, self.children = tag, parent, marks, hinted, []
         self.own = [0, 0, 0, 0]
         self.chars = self.link_chars = self.tags = self.link_tags = 0
 
@@ -78,6 +87,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.body = self.at = Element("body", None)
         self.open: list[tuple[str, Element, bool]] = []  # tag, element before it, left out
+        self.count: Counter[str] = Counter()  # of open elements by tag
         self.skipping = self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,23 +108,21 @@ class PageTree(HTMLParser):
             return
         out = tag in SKIPPED or _hidden(attrs)
         self.open.append((tag, self.at, out))
+        self.count[tag] += 1
         self.skipping += out
         self.links += tag == "a"
         if self.skipping:
             return
-        marks = self._marks(tag, attrs)
-        if tag in BLOCKS or marks:
-            inner = Element(tag, self.at, marks)
+        marks, hinted = self._marks(tag, attrs)
+        if tag in BLOCKS or marks or hinted:
+            inner = Element(tag, self.at, marks, hinted)
             self.at.children.append(inner)
             self.at = inner
         self.at.own[2] += 1
         self.at.own[3] += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self._close(k)
-                return
+        self._end(tag, ())
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
@@ -123,18 +131,23 @@ class PageTree(HTMLParser):
             self.at.own[0] += n
             self.at.own[1] += n * (self.links > 0)
 
-    def _marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
-        """What tells that an element stands beside the article."""
+    def _marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[frozenset[str], bool]:
+        """What tells that an element stands beside the article, and whether its name hints at it."""
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        words = frozenset(re.split(r"[^a-z]+", _BESIDE.sub(" ", named))) if named else frozenset()
-        marks = words & SKIPPED_WORDS if tag not in ARTICLES else words & {"comment"} if tag == "article" else frozenset()
+        names = [frozenset(re.findall(r"[a-z]+", name)) for name in _BESIDE.sub(" ", named).split()]
+        words = frozenset().union(*(n & SKIPPED_WORDS for n in names if n <= SKIPPED_WORDS | LAYOUT_WORDS))
+        hinted = any(n & SKIPPED_WORDS for n in names) and tag not in ARTICLES
+        marks = words if tag not in ARTICLES else words & {"comment"} if tag == "article" else frozenset()
         if tag in MARKED:
             marks |= {tag}
-        if (tag == "header" or "header" in words) and tag not in ARTICLES and not any(t in ARTICLES for t, _, _ in self.open[:-1]):
+        in_article = any(self.count[t] > (t == tag) for t in ARTICLES)
+        if (tag == "header" or any("header" in n for n in names)) and tag not in ARTICLES and not in_article:
             marks |= {"header"}
-        return marks
+        return marks, hinted
 
     def _end(self, tag: str, stop: tuple | frozenset) -> None:
+        if not self.count[tag]:
+            return
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
                 self._close(k)
@@ -146,6 +159,7 @@ class PageTree(HTMLParser):
         for tag, _, out in self.open[k:]:
             self.skipping -= out
             self.links -= tag == "a"
+            self.count[tag] -= 1
         self.at = self.open[k][1]
         del self.open[k:]
 
@@ -203,7 +217,7 @@ def _density(node: Element, body: Element) -> float:
 def _keep_article(body: Element) -> None:
     """Reduce a page to its article."""
     nodes = _counted(body)
-    least = (body.chars - body.link_chars) / max(body.tags, 1) / 2
+    whole_page = {id(n): (n.chars - n.link_chars) / max(n.tags, 1) for n in nodes}
     _drop_marked(nodes)
     nodes = _counted(body)
     density = {id(n): _density(n, body) for n in nodes}
@@ -213,6 +227,8 @@ def _keep_article(body: Element) -> None:
     path = [max(inner, key=lambda n: sum(density[id(x)] for x in n.elements()))]
     while path[-1].parent:
         path.append(path[-1].parent)
+    # Half of the least density on the way from the article's core to the body, menus included.
+    least = min(whole_page[id(n)] for n in path) / 2
     whole = max((k for k, n in enumerate(path) if n.tag in ARTICLES), default=0)
     in_article, holders = path[whole].tag in ARTICLES, _holders(nodes)
     headed = {id(n) for n in nodes if n.tag in HEADINGS and n.chars}
@@ -241,6 +257,9 @@ def _keep_article(body: Element) -> None:
             if x is not within and not belongs(x, within is not None):
                 todo.append((x, None))  # parts of it may still belong
         outer.children = kept
+    for node in _counted(body):
+        if node.hinted and id(node) not in holders and not dense(node.chars, node.link_chars, node.tags):
+            node.children = []
 
 
 def main_text(html: str | None) -> str:
@@ -272,7 +291,8 @@ def main_text(html: str | None) -> str:
 
 def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
     """Add column `out`, the main text of the page in column `html` (replaced if it exists).
-    Null, empty and text-free pages give an empty text. All other columns are kept."""
+    Null, empty and text-free pages give an empty text, equal pages equal texts. Whole pages are
+    read, however long or deeply nested. All other columns are kept."""
 
     @F.pandas_udf("string")
     def extract(html: pd.Series) -> pd.Series:

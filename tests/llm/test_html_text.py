@@ -1,5 +1,6 @@
 import html
 import re
+import time
 
 from conftest import data_dir
 
@@ -55,6 +56,24 @@ def test_marked_wrappers_keep_what_they_wrap():
     assert main_text(f"<body>{menu}<main>{widgets}</main></body>").split("\n") == blocks
 
 
+def test_sections_named_like_boilerplate_stay():
+    """Chapters whose ids contain such words stay; comments and menus of the same names go."""
+    intro, part, end = _paragraphs(3, "a"), _paragraphs(2, "b"), _paragraphs(2, "c")
+    menu = "<ul class=related-stories>" + "<li><a href=x>Some other page</a>" * 9 + "</ul>"
+    talk = "<div class=comments><p>First! I disagree with all of this at length.</p></div>"
+    for name in ("discussion", "related-work", "notice-period", "search-methods", "navigation-at-sea"):
+        chapter = f"<section id={name}><h2>Chapter</h2>{_tagged(part)}</section>"
+        inner = f"<h1>Title</h1>{_tagged(intro)}{chapter}{menu}<section>{_tagged(end)}</section>"
+        for page in (f"<article>{inner}</article>{talk}", f"<article>{inner}{talk}</article>", f"<div>{inner}</div>{talk}"):
+            assert main_text(f"<body>{page}</body>").split("\n") == ["Title", *intro, "Chapter", *part, *end], (name, page[:9])
+
+
+def test_deep_nesting_takes_linear_time():
+    began = time.time()
+    assert main_text("<div>" * 20_000 + "deep" + "</b>" * 20_000) == "deep"
+    assert time.time() - began < 2
+
+
 def test_footer_longer_than_the_article():
     assert main_text("<article><h1>News</h1><p>Short.</article><footer>A long line about who holds the rights.</footer>") == "News\nShort."
 
