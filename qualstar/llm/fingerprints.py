@@ -4,7 +4,7 @@ A fingerprint is an invertible Bloom lookup table. Each paragraph's digest is ad
 cells, which hold a count and the exclusive or of digests and of their checks. Subtracting two
 tables cancels the shared paragraphs. A cell left with a single digest gives it away; taking it
 out of its other cells frees further ones, until all differing digests are recovered. If some
-remain stuck, both texts are hashed anew into tables of twice the size.
+remain stuck, both texts are hashed anew into tables of twice the size. Long texts have many small tables.
 
 Everything here is a column expression, so nothing is shuffled and no Python runs on the rows.
 """
@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 #: Cells in each of the three parts of the smallest table, which is also the fingerprint.
 PART_CELLS = 8
 #: Sizes that are tried, each twice the last; with room to spare a size fails very rarely.
-SIZES = 10
+SIZES = 5
+#: Paragraphs of both texts that share a table when two texts are compared, and how often they can
+#: be dealt into four times as many groups.
+GROUP = 32
+LEVELS = 12
 #: Lines end a paragraph. So do sentences that end in these letters, which cuts long lines into
 #: pieces of a few sentences at the same places in every version of a text.
 BREAKS = r"\n|(?<=[a-h][.!?])\s"
@@ -92,19 +96,42 @@ def _peel(difference: Column, size: Column, rounds: Column) -> Column:
     return _let(end, lambda e: F.when(F.forall(e["cells"], lambda c: (c["n"] == 0) & (c["digest"] == 0)), e["found"]))
 
 
-def differing_paragraphs(a: Column, b: Column) -> Column:
-    """Digests that only one of two sets of paragraph digests has, recovered from their tables.
-    The first size tried has a cell for every second paragraph; each failure doubles it."""
+def _groups(digests: Column, total: Column) -> Column:
+    """The digests dealt into groups by their bits, four times as many at every level, until
+    sets of `total` digests have at most about GROUP to a group."""
+
+    def split(groups: Column, level: int) -> Column:
+        def deal(group: Column) -> Column:
+            return F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: F.filter(group, lambda d: F.shiftright(d, 2 * level).bitwiseAND(3) == k))
+
+        return F.flatten(F.transform(groups, deal))
+
+    groups = F.array(digests)
+    for level in range(LEVELS):
+        groups = _let(groups, lambda g: F.when(total > GROUP * 4**level, split(g, level)).otherwise(g))
+    return groups
+
+
+def _differing(a: Column, b: Column) -> Column:
+    """Digests that only one of two small sets has. The first size tried has a cell for every
+    second paragraph; each failure doubles it. Should all sizes fail, the sets are compared outright."""
     total = F.size(a) + F.size(b)
     least = F.greatest(F.lit(0), F.ceil(F.log2((total + 1) / (6 * PART_CELLS)))).cast("int")
-    rounds = (F.ceil(F.log2(total + 2)) * 2 + 6).cast("int")
+    rounds = (F.ceil(F.log2(total + 2)) + 6).cast("int")
 
     def attempt(step: Column) -> Column:
         size = (F.lit(PART_CELLS) * F.pow(F.lit(2), least + step)).cast("int")
         return _let(size, lambda n: _peel(F.zip_with(table(a, n), table(b, n), _minus), n, rounds))
 
     found = F.aggregate(F.sequence(F.lit(0), F.lit(SIZES - 1)), F.lit(None).cast("array<bigint>"), lambda done, k: F.coalesce(done, attempt(k)))
-    return F.when(total == 0, F.array().cast("array<bigint>")).otherwise(found)
+    return F.when(total == 0, F.array().cast("array<bigint>")).otherwise(F.coalesce(found, F.concat(F.array_except(a, b), F.array_except(b, a))))
+
+
+def differing_paragraphs(a: Column, b: Column) -> Column:
+    """Digests that only one of two sets of paragraph digests has, recovered from their tables.
+    Large sets are dealt into groups with a table each, so time grows with the length of a text."""
+    total = F.size(a) + F.size(b)
+    return F.flatten(F.zip_with(_groups(a, total), _groups(b, total), _differing))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -122,7 +149,8 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and compare it with an edited version and with another document.
 
     `docs` needs doc_id, text, edited and next_text; null texts are empty. Returns doc_id, n_chars,
-    edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next (0 to 1).
+    edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next (0 to 1). Equal texts
+    have equal fingerprints, repeated rows give repeated results, and other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     digests = docs.select(
