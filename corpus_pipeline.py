@@ -1,7 +1,8 @@
 """Corpus pipeline: from raw documents to packed training sequences.
 
 Each stage works on all documents that the one before it kept, written as Parquet and read
-again. All but the last return documents with the columns they came with.
+again. All but the last return documents with the columns they came with, whatever their names.
+Null and empty texts have no letters, so the first stage drops them; an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualstar.llm import jaccard, language, lines, mixing, packing
-from qualstar.session import scratch_path
+from qualstar.session import remove_own_folder, scratch_path
 from qualstar.sources.tables import read_table
 
 
@@ -24,8 +25,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict(docs, model).select("doc_id", "lang_pred")
-    kept = docs.join(found.where(F.col("lang_pred") != language.UNKNOWN), "doc_id")
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = found.where(F.col("lang_pred") != language.UNKNOWN)
+    kept = docs.join(found, docs["doc_id"] == found["doc_id"])
+    filled = F.coalesce(docs["lang"], found["lang_pred"]).alias("lang")
+    return kept.select(*[filled if c == "lang" else docs[c] for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +47,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Take every document as often as the mix of sources asks for. A repeated document keeps
     its columns, so its rows are equal."""
     mix = mixing.mix_sources(docs).where("repeats > 0").select("doc_id", "repeats")
-    return docs.join(mix, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "repeats"))).select(*docs.columns)
+    taken = docs.join(mix, docs["doc_id"] == mix["doc_id"])
+    copies = taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), mix["repeats"])))
+    return copies.select(*[docs[c] for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,11 +67,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents; returns the packed pieces with their token ids."""
+    """Apply all stages to the documents; returns the packed pieces with their token ids. The
+    table of a stage is deleted once the next one is written."""
     docs = read_table(spark, data_dir, "documents")
     folder = scratch_path(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
         path = os.path.join(folder, str(k))
         stage(spark, docs, data_dir).write.parquet(path)
+        if k:
+            remove_own_folder(spark, os.path.join(folder, str(k - 1)))
         docs = spark.read.parquet(path)
     return docs
