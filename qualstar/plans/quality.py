@@ -20,6 +20,7 @@ from qualstar.operators.dedup import dedup_exact
 from qualstar.operators.groups import connected_components, multi_valued_keys
 from qualstar.operators.profile import duplicate_counts
 from qualstar.operators.quantiles import approx_quantiles, exact_quantiles
+from qualstar.session import stored
 from qualstar.sources.csv import export_csv
 from qualstar.sources.tables import read_text_nulls
 
@@ -70,13 +71,14 @@ def impute_contacts(read: DataFrame, key: str = "customer_id", order: str = "src
     """Fill null emails and provinces from the customer's last known value
     (later rows count too), else 'Unknown', with original values and flags.
 
-    Both histories come from one aggregation per customer and one join.
+    Both histories come from one aggregation per customer and one join. The histories are
+    stored first, so that Spark broadcasts few and can split a customer with very many rows.
     """
     cols = {"customer_email": "email", "province": "province"}
     hist = read.groupBy(key).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"__h_{c}") for c in cols]
     )
-    joined = read.join(hist, key, "left")
+    joined = read.join(stored(hist, "contact-history"), key, "left")
     new = {}
     for c, p in cols.items():
         v, h = F.col(c), F.col(f"__h_{c}")
@@ -172,9 +174,9 @@ def prepared(raw: DataFrame) -> DataFrame:
 
 def dedup_transactions(raw: DataFrame) -> DataFrame:
     """Drop exact copies (all columns but src_line, after standardisation),
-    keeping the first. Dealing the rows anew by transaction frees them from the
-    join on the customer, where one customer can hold much of the table."""
-    return dedup_exact(prepared(raw).repartition("transaction_id"), "src_line")
+    keeping the first. The prepared rows are stored, which frees them from the join on
+    the customer, so copies are combined where they are read and only then shuffled."""
+    return dedup_exact(stored(prepared(raw), "prepared"), "src_line")
 
 
 # --- amounts -----------------------------------------------------------------

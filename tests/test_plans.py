@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from qualstar.jobs import incremental, quality, shop, store
 from qualstar.plans import incremental as inc
+from qualstar.plans import quality as quality_plan
 from qualstar.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -53,3 +54,18 @@ def test_scans_read_only_needed_columns(spark):
 def test_top_k_plans_as_take_ordered(spark):
     plan = plan_of(store.top_branch_products(spark, data_dir("sf0.01")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_hot_customers_can_be_split(spark):
+    """With broadcasts off, both sides of the join on the customer come straight from a shuffle, and
+    copies are combined before theirs."""
+    raw = read_table(spark, data_dir("sf0.001"), "ecommerce_raw")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        imputed = plan_of(quality_plan.impute_contacts(raw))
+        copies = plan_of(quality_plan.dedup_transactions(raw))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in imputed and "Aggregate" not in imputed
+    assert copies.count("Aggregate") == 2 and copies.rindex("Aggregate") > copies.index("Exchange") and "Join" not in copies
