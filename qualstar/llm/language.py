@@ -2,9 +2,10 @@
 
 Per language, the bytes seen after every context of up to three bytes are counted. A byte that
 followed its context is coded by its share there; any other costs an escape and is coded in the
-next shorter context. The counts are frozen after training, so the code length of a byte depends
-on its context alone, and the context trees are laid out as one table of code lengths. A text
-belongs to the language that codes it in the fewest bits.
+next shorter context, at last as one of 256. The counts are frozen after training, so the code
+length of a byte depends on its context alone. Only contexts that occur are stored: per length
+a sorted list of them, with the bits of every language. A text belongs to the language that
+codes it in the fewest bits.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,45 +27,43 @@ from qualstar.sources.tables import read_table
 TRAINING_DOCUMENTS = 3000
 #: Parts that the hash deals the documents of a language into.
 HASH_PARTS = 256
-#: Distinct symbols: the most frequent bytes, and one for all others.
-SYMBOLS = 40
 CONTEXT = 3
 UNKNOWN = "und"
 _SPACE = 32
 
 
 @dataclass
-class LanguageModel:
-    """languages; the symbol of every byte; bits[language, context and symbol]."""
+class Level:
+    """What follows the contexts of one length. A gram is a context and the byte after it, as one
+    number. `bits` and `escapes` have a row per language and a column per gram or context."""
 
-    languages: list[str]
-    symbols: np.ndarray
+    grams: np.ndarray
     bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
 
 
-def _plain_bytes() -> np.ndarray:
-    """ASCII other than letters counts as space."""
-    table = np.arange(256, dtype=np.uint8)
-    table[:128] = [b if chr(b).isalpha() else _SPACE for b in range(128)]
-    return table
-
+@dataclass
+class LanguageModel:
+    """languages, and the levels of their context trees from no context to the longest."""
 
-_PLAIN = _plain_bytes()
+    languages: list[str]
+    levels: list[Level]
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """Per run of texts the symbol bytes at distance 3, 2, 1 and 0, spaces before a text's start."""
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per run of texts every byte with the three before it, spaces before a text's start, and
+    the offsets of the texts. Texts are lower-cased."""
     for data, offsets in byte_chunks(pc.utf8_lower(texts.fill_null(""))):
-        plain = _PLAIN[data]
         starts = offsets[:-1]
-        columns = [plain]
+        grams = data.astype(np.uint32)
         for back in range(1, CONTEXT + 1):
-            earlier = np.full(len(plain), _SPACE, np.uint8)
-            earlier[back:] = plain[: max(0, len(plain) - back)]
+            earlier = np.full(len(data), _SPACE, np.uint8)
+            earlier[back:] = data[: max(0, len(data) - back)]
             for k in range(back):
-                earlier[np.minimum(starts, offsets[1:] - k - 1)[offsets[1:] - starts > k] + k] = _SPACE
-            columns.insert(0, earlier)
-        yield columns, offsets
+                earlier[starts[np.diff(offsets) > k] + k] = _SPACE
+            grams |= earlier.astype(np.uint32) << np.uint32(8 * back)
+        yield grams, offsets
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,26 +71,32 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = batch.column("lang")
         for language in pc.unique(languages).to_pylist():
             texts = batch.column("text").filter(pc.equal(languages, language))
-            for (a, b, c, d), _ in _grams(texts):
-                packed = (a.astype(np.int64) << 24) | (b.astype(np.int64) << 16) | (c.astype(np.int64) << 8) | d
+            for packed, _ in _grams(texts):
                 grams, n = np.unique(packed, return_counts=True)
-                yield pa.record_batch({"lang": pa.array([language] * len(grams), pa.string()), "gram": grams, "n": n.astype(np.int64)})
-
-
-def _code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits of every symbol after every context, from the counts by (context..., symbol)."""
-    by_order = [counts.astype(np.float64)]
-    for _ in range(CONTEXT):
-        by_order.append(by_order[-1].sum(axis=0))
-    share = np.full(SYMBOLS, 1 / SYMBOLS)
-    for seen in reversed(by_order):
-        kinds = (seen > 0).sum(axis=-1, keepdims=True)
-        total = seen.sum(axis=-1, keepdims=True)
-        known = total > 0
+                yield pa.record_batch(
+                    {"lang": pa.array([language] * len(grams), pa.string()), "gram": grams.astype(np.int64), "n": n.astype(np.int64)}
+                )
+
+
+def _levels(language: np.ndarray, gram: np.ndarray, n: np.ndarray, languages: int) -> list[Level]:
+    """Context trees of all languages from their counts of the longest grams."""
+    levels: list[Level] = []
+    for length in range(CONTEXT + 1):
+        grams, place = np.unique(gram & np.uint32((1 << 8 * (length + 1)) - 1), return_inverse=True)
+        seen = np.bincount(language * len(grams) + place, n, languages * len(grams)).reshape(languages, len(grams))
+        contexts, first, own = np.unique(grams >> np.uint32(8), return_index=True, return_inverse=True)
+        total = np.add.reduceat(seen, first, axis=1)
+        kinds = np.add.reduceat((seen > 0).astype(np.float64), first, axis=1)
         # Escape by the number of kinds seen; a context never seen passes on to the shorter one.
-        escape = np.where(known, kinds / np.maximum(total + kinds, 1), 1.0)
-        share = np.where(seen > 0, seen / np.maximum(total + kinds, 1), escape * share)
-    return -np.log2(share).astype(np.float32).ravel()
+        escapes = np.where(kinds > 0, np.log2(np.maximum(total + kinds, 1) / np.maximum(kinds, 1)), 0.0)
+        if levels:
+            shorter = levels[-1].bits[:, np.searchsorted(levels[-1].grams, grams & np.uint32((1 << 8 * length) - 1))]
+        else:
+            escapes += 8
+            shorter = 0.0
+        coded = np.log2(np.maximum((total + kinds)[:, own], 1) / np.maximum(seen, 1))
+        levels.append(Level(grams, np.where(seen > 0, coded, escapes[:, own] + shorter), contexts, escapes))
+    return levels
 
 
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
@@ -106,33 +112,46 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageM
     picked = parted.join(F.broadcast(room), ["lang", "part"]).withColumn("place", F.row_number().over(order)).where("place <= room")
     sample = rows.join(F.broadcast(picked.select("doc_id")), "doc_id").select("lang", "text")
     counted = sample.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(counted["lang"].unique())
-    gram, n = counted["gram"].to_numpy(np.int64), counted["n"].to_numpy(np.int64)
-    frequent = np.argsort(-np.bincount(gram & 255, n, 256), kind="stable")[: SYMBOLS - 1]
-    symbols = np.full(256, SYMBOLS - 1, np.int64)
-    symbols[frequent] = np.arange(SYMBOLS - 1)
-    place = np.zeros(len(gram), np.int64)
-    for shift in (24, 16, 8, 0):
-        place = place * SYMBOLS + symbols[(gram >> shift) & 255]
-    shape = (SYMBOLS,) * (CONTEXT + 1)
-    tables = []
-    for language in languages:
-        own = (counted["lang"] == language).to_numpy()
-        tables.append(_code_lengths(np.bincount(place[own], n[own], SYMBOLS ** (CONTEXT + 1)).reshape(shape)))
-    return LanguageModel(languages, symbols.astype(np.int32), np.array(tables))
+    if counted.empty:
+        return LanguageModel([], [])
+    number, languages = pd.factorize(counted["lang"], sort=True)
+    levels = _levels(number, counted["gram"].to_numpy(np.uint32), counted["n"].to_numpy(np.int64), len(languages))
+    return LanguageModel(list(languages), levels)
+
+
+def _find(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys in a sorted table, and which of the keys are there."""
+    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return place, table[place] == keys
+
+
+def code_lengths(grams: np.ndarray, model: LanguageModel) -> Iterator[np.ndarray]:
+    """Bits of every gram's last byte after the others, language by language."""
+    steps = []
+    left = np.arange(len(grams))
+    for length in range(CONTEXT, -1, -1):
+        level = model.levels[length]
+        keys = grams[left] & np.uint32((1 << 8 * (length + 1)) - 1)
+        place, known = _find(keys, level.grams)
+        steps.append((left[known], level.bits, place[known]))
+        left, keys = left[~known], keys[~known]
+        place, known = _find(keys >> np.uint32(8), level.contexts)
+        steps.append((left[known], level.escapes, place[known]))
+    for k in range(len(model.languages)):
+        bits = np.zeros(len(grams))
+        for rows, table, place in steps:
+            bits[rows] += table[k][place]
+        yield bits
 
 
 def _predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], list[float]]:
     names, scores = [], []
-    for columns, offsets in _grams(texts):
-        place = np.zeros(len(columns[0]), np.int32)
-        for column in columns:
-            place = place * np.int32(SYMBOLS) + model.symbols[column]
+    for grams, offsets in _grams(texts):
         filled = np.flatnonzero(np.diff(offsets))
         bits = np.zeros((len(model.languages), len(offsets) - 1))
         if len(filled):
-            for k, table in enumerate(model.bits):
-                bits[k, filled] = np.add.reduceat(table[place], offsets[filled], dtype=np.float64)
+            for k, coded in enumerate(code_lengths(grams, model)):
+                bits[k, filled] = np.add.reduceat(coded, offsets[filled])
         best = bits.argmin(axis=0)
         names += [model.languages[k] for k in best]
         scores += (1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0)).tolist()
@@ -141,8 +160,9 @@ def _predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], list[flo
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document doc_id, lang_pred and score, the probability of that language among the
-    known ones. A text that is null or has no letter is `und` with score 0. Other columns than
-    doc_id and text are ignored."""
+    known ones. A text that is null or has no letter is `und` with score 0. Of languages that code
+    a text equally well, the first by name is taken. Repeated rows each give a row. Texts are read
+    whole, whatever their length. Other columns than doc_id and text are ignored."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

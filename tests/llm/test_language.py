@@ -29,31 +29,54 @@ def test_odd_texts_and_empty_training(spark):
 
 
 def test_code_lengths_match_a_context_tree(spark):
-    """The flattened table gives the bits of a walk down a tree of counted contexts."""
-    texts = ["abracadabra", "abra cab", "cad"]
-    model = language.train(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, lang string"))
-    tree = defaultdict(Counter)
-    for text in texts:
-        for i, ch in enumerate(text):
-            before = ("   " + text)[i : i + 3]
-            for k in range(4):
-                tree[before[3 - k :]][ch] += 1
-
-    def bits(before, ch):
-        total = 0.0
-        for k in (3, 2, 1, 0):
-            seen = tree.get(before[3 - k :])
-            if seen:
-                n = sum(seen.values()) + len(seen)
-                if seen[ch]:
-                    return total - math.log2(seen[ch] / n)
-                total -= math.log2(len(seen) / n)
-        return total + math.log2(language.SYMBOLS)
-
-    text = "cabbra"
-    wanted = sum(bits(("   " + text)[i : i + 3], ch) for i, ch in enumerate(text))
-    (columns, _), = language._grams(pa.array(["zz", text][1:]))
-    place = 0
-    for column in columns:
-        place = place * language.SYMBOLS + model.symbols[column]
-    assert abs(model.bits[0][place].sum() - wanted) < 1e-3
+    """The sorted tables give the bits of a walk down a tree of counted contexts, per language."""
+    # Texts made up for this test.
+    texts = {"x": ["abracadabra, 42!", "abra cab 7", "Ça déjà été"], "y": ["щука і їжак 42", "cab été", "їжа"]}
+    rows = [(i, t, lang) for lang in texts for i, t in enumerate(texts[lang], 10 * ord(lang))]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["x", "y"]
+    queries = ["cabbra 42", "щуки ïжак", "", "q", "été déjà — 77"]
+    found = list(language._grams(pa.array(queries)))
+    for k, lang in enumerate(model.languages):
+        tree = defaultdict(Counter)
+        for text in texts[lang]:
+            data = b"   " + text.lower().encode()
+            for i in range(3, len(data)):
+                for n in range(4):
+                    tree[data[i - n : i]][data[i]] += 1
+
+        def bits(data, i):
+            total = 0.0
+            for n in (3, 2, 1, 0):
+                seen = tree.get(data[i - n : i])
+                if seen:
+                    everything = sum(seen.values()) + len(seen)
+                    if seen[data[i]]:
+                        return total - math.log2(seen[data[i]] / everything)
+                    total -= math.log2(len(seen) / everything)
+            return total + 8
+
+        wanted = [bits(b"   " + q.encode(), i + 3) for q in queries for i in range(len(q.encode()))]
+        got = [x for grams, _ in found for x in list(language.code_lengths(grams, model))[k]]
+        assert len(got) == len(wanted) and all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got, wanted))
+
+
+def test_related_languages_in_cyrillic(spark):
+    """Sentences written for this test."""
+    russian = [
+        "Сегодня утром дети пошли в школу, а родители поехали на работу.",
+        "Мы хотели купить хлеб и молоко, но магазин был уже закрыт.",
+        "Эта книга лежит на столе, которую я читал вчера вечером.",
+        "Летом здесь очень жарко, и все люди едут к морю.",
+    ]
+    ukrainian = [
+        "Сьогодні вранці діти пішли до школи, а батьки поїхали на роботу.",
+        "Ми хотіли купити хліб і молоко, але крамниця була вже зачинена.",
+        "Ця книга лежить на столі, яку я читав учора ввечері.",
+        "Влітку тут дуже спекотно, і всі люди їдуть до моря.",
+    ]
+    rows = [(i, t, "ru") for i, t in enumerate(russian)] + [(10 + i, t, "uk") for i, t in enumerate(ukrainian)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = [(1, "Вчера дети читали книгу в школе."), (2, "Учора діти читали книгу в школі."), (3, "Люди едут на работу утром."), (4, "Люди їдуть на роботу вранці.")]
+    found = language.predict(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "ru", 2: "uk", 3: "ru", 4: "uk"}
