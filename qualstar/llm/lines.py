@@ -74,10 +74,21 @@ def drop_repeated_runs(docs: DataFrame, run_chars: int = RUN_CHARS) -> DataFrame
     and are equal if all their characters are. Documents whose text is left without any line are
     dropped; null and empty texts are kept as they are.
     """
-    runs = repeated_runs(docs.select("doc_id", "text"), run_chars)
-    runs = runs.groupBy("doc_id").agg(F.collect_set(F.struct("first_line", "last_line")).alias("_runs"))
+    runs = repeated_runs(docs.select("doc_id", "text"), run_chars).distinct()
+    # Overlapping runs become pieces that follow each other: lines kept before a piece, lines in it.
+    earlier = Window.partitionBy("doc_id").orderBy("first_line", "last_line").rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.coalesce(F.max("last_line").over(earlier) + 1, F.lit(0))
+    pieces = runs.withColumn("begin", begin).where("last_line >= begin").select(
+        "doc_id", F.greatest("first_line", "begin").alias("first_line"), "last_line", "begin"
+    )
+    piece = F.struct("first_line", (F.col("first_line") - F.col("begin")).alias("kept"), (F.col("last_line") - F.col("first_line") + 1).alias("deleted"))
+    runs = pieces.groupBy("doc_id").agg(F.array_sort(F.collect_list(piece)).alias("_runs"))
     joined = docs.join(runs, "doc_id", "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.exists("_runs", lambda r: i.between(r["first_line"], r["last_line"])))
+    marks = F.flatten(
+        F.transform("_runs", lambda r: F.concat(F.array_repeat(F.lit(False), r["kept"].cast("int")), F.array_repeat(F.lit(True), r["deleted"].cast("int"))))
+    )
+    # Lines after the last piece have no mark.
+    kept = F.array_compact(F.zip_with(F.split("text", "\n"), marks, lambda line, mark: F.when(~F.coalesce(mark, F.lit(False)), line)))
     cleaned = joined.withColumn("_kept", F.when(F.col("_runs").isNotNull(), kept))
     return (
         cleaned.where("_kept is null or size(_kept) > 0")

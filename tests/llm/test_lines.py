@@ -61,5 +61,16 @@ def test_documents(spark):
     check(spark, rows)
 
 
+def test_thousands_of_runs_in_one_text(spark):
+    """Repeated and new lines in turn: every repeated one goes, in time that grows with the text."""
+    n = 8000
+    passages = [f"repeated passage number {k} with enough characters to count alone by itself, twice over the threshold" for k in range(n)]
+    mixed = [x for k, p in enumerate(passages) for x in (f"new {k}", p)]
+    docs = spark.createDataFrame([(1, "\n".join(passages)), (2, "\n".join([*mixed, "end"]))], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_runs(docs).collect()}
+    assert got[1] == "\n".join(passages)
+    assert got[2].split("\n") == [*(f"new {k}" for k in range(n)), "end"]
+
+
 def test_empty_table(spark):
     assert drop_repeated_runs(spark.createDataFrame([], "doc_id long, text string")).collect() == []
