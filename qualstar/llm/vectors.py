@@ -24,7 +24,7 @@ from qualstar.sources.tables import read_table
 
 #: Vectors that the codebooks are fitted on at most, picked by a hash of vec_id.
 TRAINING_VECTORS = 20_000
-#: Vectors to a cell that the size of the codebooks aims at.
+#: Vectors of a label to a cell that the size of the codebooks aims at.
 CELL_VECTORS = 400
 MOST_CODES = 1024
 BLOCK = 1000
@@ -52,7 +52,8 @@ def _least_distances(half: np.ndarray, codebook: np.ndarray) -> tuple[np.ndarray
     point to any place that is nearer to that code."""
     squares = (half**2).sum(1)[:, None] + (codebook**2).sum(1) - 2 * half @ codebook.T
     own = squares.argmin(1)
-    apart = np.sqrt(np.maximum(((codebook[own][:, None] - codebook) ** 2).sum(2), 1e-30))
+    between = np.array([((codebook - code) ** 2).sum(1) for code in codebook])
+    apart = np.sqrt(np.maximum(between, 1e-30))[own]
     ahead = np.maximum(squares - squares[np.arange(len(half)), own][:, None], 0) / (2 * apart)
     ahead[np.arange(len(half)), own] = 0
     return own, ahead**2
@@ -81,19 +82,15 @@ def _links_in_block(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
         return pd.DataFrame({"a": [], "n": [], "b": []}).astype("int64")
     near = (vectors[query] @ vectors[stored].T >= cosine) & (ids[query][:, None] != ids[stored])
     out = [(ids[query[k]], copies[stored[near[k]]].sum(), ids[query[k]]) for k in np.flatnonzero(near.any(1))]
-    group = {x: x for x in ids.tolist()}
-
-    def top(x: int) -> int:
-        while group[x] != x:
-            group[x] = group[group[x]]
-            x = group[x]
-        return x
-
-    for k, m in zip(*np.nonzero(near)):
-        a, b = int(ids[query[k]]), int(ids[stored[m]])
-        if (x := top(a)) != (y := top(b)):
-            group[x] = y
-            out.append((a, 0, b))
+    node = np.unique(ids, return_inverse=True)[1]
+    group = np.arange(len(ids))
+    for k in np.flatnonzero(near.any(1)):
+        asking, partners = query[k], stored[near[k]]
+        # One partner of each group is enough to join them all.
+        for partner in partners[np.unique(group[node[partners]], return_index=True)[1]]:
+            if group[node[partner]] != group[node[asking]]:
+                out.append((ids[asking], 0, ids[partner]))
+                group[group == group[node[partner]]] = group[node[asking]]
     return pd.DataFrame(out, columns=["a", "n", "b"]).astype("int64")
 
 
@@ -118,12 +115,13 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     chosen = chosen.select("vec_id", "label", "vector", "copies").checkpoint()
 
     lengths = [r.n for r in chosen.select(F.size("vector").alias("n")).distinct().collect()]
-    total = chosen.count()
+    # Only vectors of one label meet, so the largest label decides how fine the grid must be.
+    largest = chosen.groupBy("label").count().agg(F.max("count")).first()[0]
     codebooks = {}
     for n in lengths:
         sample = chosen.where(F.size("vector") == n).orderBy(F.xxhash64("vec_id")).limit(TRAINING_VECTORS).select("vector").toPandas()
         points = _unit(np.stack(sample["vector"].to_numpy()).astype(np.float64))
-        codes = int(min(MOST_CODES, max(2, (total / CELL_VECTORS) ** 0.5)))
+        codes = int(min(MOST_CODES, max(2, (largest / CELL_VECTORS) ** 0.5)))
         codebooks[n] = fit_codebook(points[:, : n // 2], codes), fit_codebook(points[:, n // 2 :], codes)
     shared = spark.sparkContext.broadcast(codebooks)
     reach = 2 * (1 - cosine) + 1e-9  # squared distance of unit vectors at that cosine
