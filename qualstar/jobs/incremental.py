@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualstar.plans import incremental as inc
+from qualstar.plans import withdraw
 from qualstar.plans.repair import repair_quarantine
 from qualstar.session import scratch_path
 from qualstar.sources.tables import read_table
@@ -88,6 +89,11 @@ def repaired_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_quarantine(loaded_warehouse(spark, data_dir), read_table(spark, data_dir, "order_batches"))
 
 
+def without_batch(spark: SparkSession, data_dir: str, batch: str = "orders_batch_06") -> DataFrame:
+    """Load all batches, then withdraw one; returns the fact with the batch behind every order."""
+    return withdraw.withdraw_batch(loaded_warehouse(spark, data_dir), read_table(spark, data_dir, "order_batches"), batch)
+
+
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_warehouse(spark, data_dir).read("dim_date")
 
@@ -124,3 +130,7 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_province_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.sales_by_province_month(loaded_warehouse(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.customer_retention(loaded_warehouse(spark, data_dir))

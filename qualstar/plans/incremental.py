@@ -25,6 +25,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -99,6 +100,7 @@ SCHEMAS = {
     "seed_log": _schema(("table_name", _S), ("seeded_at", _T), ("rows", _L), ("status", _S)),
     "quarantine_removed": _schema(("source_batch", _S), ("src_line", _L)),
     "repair_log": _schema(("repaired_at", _T), ("rows_repaired", _L), ("rows_loaded", _L), ("status", _S)),
+    "withdrawal_log": _schema(("batch_name", _S), ("withdrawn_at", _T), ("replaces", ArrayType(_S)), ("status", _S)),
 }
 
 FACT_COLUMNS = [f.name for f in SCHEMAS["fact_sales"].fields if f.name != "source_batch"]
@@ -137,7 +139,7 @@ COMPARED = ["quantity", "unit_price", "discount_pct", "gross_amount", "net_amoun
 
 
 def retail_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root, SCHEMAS, logs=["run_log", "seed_log", "repair_log"])
+    return Warehouse(spark, root, SCHEMAS, logs=["run_log", "seed_log", "repair_log", "withdrawal_log"])
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -176,7 +178,8 @@ def run_log(wh: Warehouse) -> DataFrame:
     return wh.log("run_log").select(*RUN_LOG_COLUMNS)
 
 
-def _committed_runs(wh: Warehouse) -> DataFrame:
+def committed_runs(wh: Warehouse) -> DataFrame:
+    """Run-log rows of the batches that were loaded, withdrawn ones included."""
     return wh.log("run_log").where(F.col("status") == "SUCCESS")
 
 
@@ -188,10 +191,11 @@ def visible_quarantine(wh: Warehouse) -> DataFrame:
     The ids are a function of the visible rows, so they are assigned here
     rather than stored: a replayed or resumed batch can never leave a gap.
     """
-    runs = _committed_runs(wh)
+    visible = wh.committed()
+    runs = committed_runs(wh).where(F.col(ATTEMPT).isin(visible))
     latest = runs.groupBy("batch_name").agg(F.max_by(ATTEMPT, "run_id").alias(ATTEMPT))
     rows = wh.read("quarantine", [r[ATTEMPT] for r in latest.collect()])
-    rows = rows.join(wh.read("quarantine_removed"), ["source_batch", "src_line"], "left_anti")
+    rows = rows.join(wh.read("quarantine_removed", visible), ["source_batch", "src_line"], "left_anti")
     return number_rows(rows, ["source_batch", "src_line"], "quarantine_id")
 
 
@@ -452,13 +456,13 @@ def batch_names(order_batches: DataFrame) -> list[str]:
 
 
 def committed_batches(wh: Warehouse) -> set[str]:
-    return {r[0] for r in _committed_runs(wh).select("batch_name").distinct().collect()}
+    return {r[0] for r in committed_runs(wh).select("batch_name").distinct().collect()}
 
 
 def committed_digests(wh: Warehouse) -> dict[str, set[str | None]]:
     """Per committed batch, the digests of the rows it was loaded from (one entry a load)."""
     digests: dict[str, set[str | None]] = {}
-    for r in _committed_runs(wh).select("batch_name", "rows_digest").collect():
+    for r in committed_runs(wh).select("batch_name", "rows_digest").collect():
         digests.setdefault(r["batch_name"], set()).add(r["rows_digest"])
     return digests
 
@@ -630,6 +634,25 @@ def sales_by_province_month(wh: Warehouse) -> DataFrame:
     )
 
 
+def customer_retention(wh: Warehouse) -> DataFrame:
+    """Per month of a customer's first order and later month with orders: how many of the
+    customers that started together order again, and what they spend."""
+    months = wh.read("dim_date").select("date_key", F.make_date("year", "month", F.lit(1)).alias("month"))
+    active = wh.read("fact_sales").join(months, "date_key").groupBy("customer_key", "month").agg(sum_cents("net_amount").alias("net_sales"))
+    started = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
+    by_month = started.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("customers"), sum_cents("net_sales").alias("net_sales"))
+    # All customers of a cohort order in its first month.
+    size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("month"))
+    return by_month.withColumn("cohort_size", size).select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_after"),
+        "cohort_size",
+        "customers",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+        "net_sales",
+    )
+
+
 def all_batches_validated(order_batches: DataFrame, customer_master: DataFrame, product_master: DataFrame) -> DataFrame:
     """Validation of every row of every batch against the masters."""
     return validate(order_batches, customer_master, product_master)

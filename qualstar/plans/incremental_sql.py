@@ -135,6 +135,19 @@ FROM f JOIN c USING (customer_key) JOIN d USING (date_key)
 GROUP BY 1, 2, 3
 """
 
+CUSTOMER_RETENTION_SQL = f"""
+WITH f AS MATERIALIZED (
+    SELECT customer_key, CAST(net_amount AS DECIMAL(18, 2)) AS net, date_trunc('month', strptime(CAST(date_key AS VARCHAR), '%Y%m%d')) AS month
+    FROM ({FACT_SALES_SQL})
+),
+starts AS (SELECT customer_key, min(month) AS start FROM f GROUP BY 1),
+sizes AS (SELECT start, count(*) AS n FROM starts GROUP BY 1)
+SELECT CAST(start AS DATE) AS cohort_month, CAST(date_diff('month', start, month) AS INTEGER) AS months_after, n AS cohort_size,
+    count(DISTINCT customer_key) AS customers, count(DISTINCT customer_key) / n AS retention, CAST(sum(net) AS DOUBLE) AS net_sales
+FROM f JOIN starts USING (customer_key) JOIN sizes USING (start)
+GROUP BY start, month, n
+"""
+
 LATE_ORDERS_SQL = f"""
 WITH m AS ({MERGE_VERSIONS_SQL}), f AS ({_FIRST_LOADS}),
 d AS (

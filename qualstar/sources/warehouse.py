@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,18 +71,21 @@ class Warehouse:
         return self.read_all(table)
 
     def committed(self) -> list[str]:
-        """Attempts committed by a ``SUCCESS`` row in any log table.
+        """Attempts committed by a ``SUCCESS`` row in any log table and not
+        replaced by another: a log table may have a column ``replaces``, the
+        attempts that its own one takes the place of.
 
         This is table metadata (one entry per committed load, like a table
         format's snapshot list), so it is collected and used as a static
         partition filter: readers then prune to committed folders without a
         join.
         """
-        frames = [self.log(t).where(F.col("status") == "SUCCESS").select(ATTEMPT) for t in self.logs]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return sorted({r[0] for r in out.distinct().collect()})
+        frames = []
+        for t in self.logs:
+            replaces = F.col("replaces") if "replaces" in self.schemas[t].names else F.array().cast("array<string>").alias("replaces")
+            frames.append(self.log(t).where(F.col("status") == "SUCCESS").select(ATTEMPT, replaces))
+        rows = reduce(DataFrame.unionByName, frames).distinct().collect()
+        return sorted({r[ATTEMPT] for r in rows} - {a for r in rows for a in r["replaces"]})
 
     def read(self, table: str, attempts: Sequence[str] | None = None) -> DataFrame:
         """The visible rows of ``table``: those of committed attempts (or of

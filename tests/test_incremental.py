@@ -73,6 +73,7 @@ def test_reports(spark, loaded):
     con = duck(d)
     assert rows_of(inc.top_customers(wh)) == sql_rows(con, isql.TOP_CUSTOMERS_SQL)
     assert rows_of(inc.sales_by_province_month(wh)) == sql_rows(con, isql.SALES_BY_PROVINCE_MONTH_SQL)
+    assert rows_of(inc.customer_retention(wh)) == sql_rows(con, isql.CUSTOMER_RETENTION_SQL)
     assert all(r["violations"] == 0 for r in inc.integrity_check(wh).collect())
 
 
