@@ -119,6 +119,7 @@ BATCH_COLUMNS = {
     "sales_channel": _S,
     "updated_at": _T,
 }
+PARSED_TEXTS = ["order_datetime", "order_date", "quantity", "unit_price", "discount_pct"]
 MERGED_VALUES = [
     "customer_id",
     "product_id",
@@ -132,6 +133,7 @@ MERGED_VALUES = [
     "payment_method",
     "sales_channel",
 ]
+MAYBE_NULL = ["payment_method", "sales_channel"]  # every other merged value of a valid row is known
 COMPARED = ["quantity", "unit_price", "discount_pct", "gross_amount", "net_amount", "payment_method", "sales_channel"]
 
 
@@ -218,6 +220,10 @@ def discount_absent(rows: DataFrame) -> DataFrame:
     return rows.groupBy("batch_name").agg((F.count("discount_pct") == 0).alias("__no_discount"))
 
 
+def _surrogate_keys(rows: DataFrame) -> list[str]:
+    return [k for k in ("customer_key", "product_key") if k in rows.columns]
+
+
 def validate(
     rows: DataFrame, customer_ids: DataFrame, product_ids: DataFrame, no_discount: DataFrame | bool | None = None
 ) -> DataFrame:
@@ -225,8 +231,10 @@ def validate(
     plus the parsed ``__ts``, ``__q``, ``__p``, ``__d`` used by :func:`derive`.
 
     Ids are compared exactly (untrimmed, case-sensitive) with the masters,
-    where they are unique. The joins have no aggregation on either side, so
-    Spark broadcasts small masters and splits a customer with many orders.
+    where they are unique; surrogate keys that these hold come along. The joins
+    have no aggregation on either side, so Spark broadcasts small masters and
+    splits a customer with many orders. Values are parsed before the joins: a
+    filter on the result then reads them instead of parsing again.
     Columns that the rows lack count as null. ``no_discount`` says which
     batches lack discounts, as :func:`discount_absent` or for all rows
     at once; without it, the rows themselves tell.
@@ -237,17 +245,17 @@ def validate(
     else:  # one row for each batch
         absent = discount_absent(rows) if no_discount is None else no_discount
         flagged = rows.join(F.broadcast(absent), "batch_name", "left")
-    cust = customer_ids.select(F.col("customer_id").alias("__cid"))
-    prod = product_ids.select(F.col("product_id").alias("__pid"))
-    df = (
-        flagged.join(cust, F.col("customer_id") == F.col("__cid"), "left")
-        .join(prod, F.col("product_id") == F.col("__pid"), "left")
-    )
     text = F.coalesce(F.col("order_datetime"), F.col("order_date"))
     ts = parse_timestamp(text, ORDER_TS_FORMATS)
     q, p = parse_decimal("quantity"), parse_decimal("unit_price")
     d = F.when(F.col("discount_pct").isNull() & F.col("__no_discount"), F.lit(0.0)).otherwise(parse_decimal("discount_pct"))
-    df = df.withColumns({"__ts": ts, "__q": q, "__p": p, "__d": d})
+    parsed = flagged.withColumns({"__ts": ts, "__q": q, "__p": p, "__d": d})
+    cust = customer_ids.select(F.col("customer_id").alias("__cid"), *_surrogate_keys(customer_ids))
+    prod = product_ids.select(F.col("product_id").alias("__pid"), *_surrogate_keys(product_ids))
+    df = (
+        parsed.join(cust, F.col("customer_id") == F.col("__cid"), "left")
+        .join(prod, F.col("product_id") == F.col("__pid"), "left")
+    )
     metrics_ok = F.coalesce(
         (F.col("__q") > 0) & (F.col("__p") > 0) & F.col("__d").between(0, 100), F.lit(False)
     )
@@ -265,7 +273,8 @@ def validate(
 def derive(valid: DataFrame) -> DataFrame:
     """Typed values of valid rows: timestamp and date key, truncated
     quantity, gross = q x p and net = gross x (1 - d/100), each rounded to
-    cents, upper-cased payment method and sentence-cased sales channel."""
+    cents, upper-cased payment method and sentence-cased sales channel.
+    Surrogate keys are kept where :func:`validate` found them."""
     gross = round_cents(F.col("__q") * F.col("__p"))
     return valid.select(
         "src_line",
@@ -283,6 +292,7 @@ def derive(valid: DataFrame) -> DataFrame:
         F.upper(strip(F.col("payment_method"))).alias("payment_method"),
         sentence_case(strip(F.col("sales_channel"))).alias("sales_channel"),
         "updated_at",
+        *_surrogate_keys(valid),
     )
 
 
@@ -290,8 +300,11 @@ def merge_versions(valid_orders: DataFrame) -> DataFrame:
     """One row per (batch, order): each column's last non-null value by
     ``updated_at`` (null last), then ``src_line``."""
     keyed = valid_orders.where(F.col("order_id").isNotNull())
-    merged = merge_latest(keyed, ["batch_name", "order_id"], MERGED_VALUES, "updated_at", ["src_line"])
-    return merged.select("batch_name", "order_id", *MERGED_VALUES, "updated_at")
+    keys = _surrogate_keys(valid_orders)  # they belong to the ids beside them
+    known = [c for c in MERGED_VALUES if c not in MAYBE_NULL] + keys
+    # Spark sorts by these keys; with the order first, it seldom compares more than the first bytes.
+    merged = merge_latest(keyed, ["order_id", "batch_name"], MAYBE_NULL, "updated_at", ["src_line"], never_null=known)
+    return merged.select("batch_name", "order_id", *MERGED_VALUES, "updated_at", *keys)
 
 
 def latest_state(valid_orders: DataFrame) -> DataFrame:
@@ -305,7 +318,8 @@ def latest_state(valid_orders: DataFrame) -> DataFrame:
         F.max("batch_name").alias("last_batch"),
         F.count(F.lit(1)).alias("versions"),
     ]
-    merged = merge_latest(keyed, ["order_id"], values, "updated_at", ["batch_name", "src_line"], extra=spans)
+    known = [c for c in values if c not in MAYBE_NULL]
+    merged = merge_latest(keyed, ["order_id"], MAYBE_NULL, "updated_at", ["batch_name", "src_line"], spans, known)
     return merged.select("order_id", *values, "updated_at", "first_batch", "last_batch", "versions")
 
 
@@ -322,23 +336,6 @@ def date_rows(merged: DataFrame) -> DataFrame:
     )
 
 
-def resolve_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Swap natural ids for surrogate keys; a missing member fails the job."""
-    c = customers.select("customer_id", "customer_key")
-    p = products.select("product_id", "product_key")
-    joined = orders.join(c, "customer_id", "left").join(p, "product_id", "left")
-    return joined.withColumns(
-        {
-            "customer_key": F.coalesce(
-                F.col("customer_key"), F.raise_error(F.concat(F.lit("unknown customer "), F.col("customer_id"))).cast("long")
-            ),
-            "product_key": F.coalesce(
-                F.col("product_key"), F.raise_error(F.concat(F.lit("unknown product "), F.col("product_id"))).cast("long")
-            ),
-        }
-    )
-
-
 # --- loading -----------------------------------------------------------------
 
 
@@ -379,21 +376,21 @@ def _write_batch(
     customers, products = wh.read("dim_customer", visible), wh.read("dim_product", visible)
     staging = scratch_path(spark, "retail-staging")
     try:
-        checked = validate(rows, customers, products, no_discount).persist()
+        # A batch lies in a few files, each read by one task; dealt out by line, its rows keep all cores busy.
+        checked = validate(rows.repartition("src_line"), customers, products, no_discount).drop(*PARSED_TEXTS).persist()
         try:
             rejected = checked.where(~F.col("is_valid")).withColumnRenamed("batch_name", "source_batch")
             merged = merge_versions(derive(checked.where(F.col("is_valid"))))
-            n_rejected, n_valid = _together(
-                lambda: _written(rejected, lambda df: wh.write("quarantine", df, attempt)),
-                lambda: _written(merged, lambda df: df.write.parquet(staging)),
-            )
+            # One after the other: the first fills the cache, on which the second would only wait.
+            n_valid = _written(merged, lambda df: df.write.parquet(staging))
+            n_rejected = _written(rejected, lambda df: wh.write("quarantine", df, attempt))
             step("quarantined")
         finally:
             checked.unpersist()
         merged = spark.read.schema(merged.schema).parquet(staging).withColumnRenamed("batch_name", "source_batch")
 
         new_dates = date_rows(merged).join(wh.read("dim_date", visible).select("date_key"), "date_key", "left_anti")
-        fresh = resolve_keys(new_orders(merged, wh.read("fact_sales", visible)), customers, products)
+        fresh = new_orders(merged, wh.read("fact_sales", visible))
         _, n_loaded = _together(
             lambda: wh.write("dim_date", new_dates, attempt),
             lambda: _written(fresh, lambda df: wh.write("fact_sales", df, attempt)),

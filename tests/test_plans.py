@@ -46,6 +46,13 @@ def test_batch_filter_reaches_the_scan(spark):
     assert "EqualTo(batch_name,orders_batch_03)" in plan
 
 
+def test_selecting_valid_rows_does_not_parse_them_again(spark):
+    ob, cm, pm = (read_table(spark, data_dir("sf0.01"), t) for t in ("order_batches", "customer_master", "product_master"))
+    valid = inc.derive(inc.validate(ob, cm, pm, False).where("is_valid"))
+    filters = [line for line in valid._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter " in line]
+    assert filters and not any("RLIKE" in line for line in filters)
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(store.duplicate_sale_ids(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<sale_id:string>" in plan
