@@ -90,7 +90,8 @@ def fit_codebooks(vectors: DataFrame, parts: int = 8, entries: int = 16, rounds:
         judged = members.withColumn("next", _nearest_entry(books))
         stay = judged.where("next = entry").select(*members.columns)
         move = judged.where("next != entry").withColumn("entry", F.col("next")).select(*members.columns)
-        members = stay.union(move.repartition(*owner)).persist()
+        # A union has the partitions of both sides; without merging them, every round would have more tasks than the last.
+        members = stay.union(move.repartition(*owner)).coalesce(salts).persist()
     members.unpersist()
     return books
 

@@ -59,6 +59,19 @@ def test_only_parts_that_change_entry_are_shuffled(spark, monkeypatch):
     assert shuffled[0] == 8 * 500 and 0 < shuffled[1] < shuffled[0] and shuffled[2] < shuffled[1]
 
 
+def test_rounds_do_not_add_partitions(spark, monkeypatch):
+    cached, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df: cached.append(df.rdd.getNumPartitions()) or persist(df))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        codes.fit_codebooks(codes.scaled_vectors(spark.read.parquet(data_dir("sf0.01") + "/embeddings.parquet")), rounds=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert len(cached) == 4 and set(cached) == {int(spark.conf.get("spark.sql.shuffle.partitions"))}
+
+
 @pytest.mark.parametrize("vector", [None, [1.0, 2.0, 3.0]])
 def test_nothing_to_code(spark, vector):
     schema = "vec_id long, embedding array<double>, label int"
