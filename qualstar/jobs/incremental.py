@@ -113,7 +113,10 @@ def replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def ignored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     ob, cm, pm = _inputs(spark, data_dir)
     wh = loaded_warehouse(spark, data_dir)
-    return inc.ignored_versions(inc.merged_all_batches(inc.all_batches_validated(ob, cm, pm)), inc.loaded_facts(wh))
+    # Only orders that came again can have been ignored; whether a batch has discounts is a matter of all its rows.
+    resent = inc.resent_rows(ob, wh.read("fact_sales"))
+    judged = inc.validate(resent, cm, pm, inc.discount_absent(ob))
+    return inc.ignored_versions(inc.merged_all_batches(judged), inc.loaded_facts(wh))
 
 
 def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,17 +10,19 @@ versions of loaded orders are ignored). The batch's run-log row is written
 last and is its commit: until it exists, nothing the batch wrote is visible,
 so a load killed at any point can simply be started again.
 
-Batches are validated, written and committed one after another in name
-order, each against the warehouse left by the ones before. A batch that
-fails leaves the earlier ones loaded and stops the load.
+Batches are written and committed one after another in name order, each
+against the warehouse left by the ones before. Validating and merging need no
+other batch, so the next ones are prepared meanwhile. A batch that fails
+leaves the earlier ones loaded and stops the load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ from qualstar.functions.numbers import parse_decimal, round_cents, sum_cents
 from qualstar.functions.text import sentence_case, strip
 from qualstar.operators.dedup import merge_latest
 from qualstar.operators.numbering import number_rows
-from qualstar.session import remove_own_folder, scratch_path
+from qualstar.session import remove_own_folder, scratch_path, stored
 from qualstar.sources.csv import export_csv, read_csv_text
 from qualstar.sources.warehouse import ATTEMPT, Warehouse, new_attempt, now_ntz
 
@@ -104,6 +106,7 @@ SCHEMAS = {
 }
 
 FACT_COLUMNS = [f.name for f in SCHEMAS["fact_sales"].fields if f.name != "source_batch"]
+REJECTED_COLUMNS = [f.name for f in SCHEMAS["quarantine"].fields]
 QUARANTINE_COLUMNS = ["quarantine_id", "order_id", "customer_id", "product_id", "reason_code", "source_batch"]
 RUN_LOG_COLUMNS = [f.name for f in SCHEMAS["run_log"].fields if f.name != "rows_digest"]
 BATCH_COLUMNS = {
@@ -134,6 +137,7 @@ MERGED_VALUES = [
     "sales_channel",
 ]
 MAYBE_NULL = ["payment_method", "sales_channel"]  # every other merged value of a valid row is known
+PREPARED_AHEAD = 3  # batches validated and merged while an earlier one is written
 COMPARED = ["quantity", "unit_price", "discount_pct", "gross_amount", "net_amount", "payment_method", "sales_channel"]
 
 
@@ -185,20 +189,23 @@ def committed_runs(wh: Warehouse) -> DataFrame:
     return wh.log("run_log").where(F.col("status") == "SUCCESS")
 
 
-def visible_quarantine(wh: Warehouse) -> DataFrame:
+def quarantined_rows(wh: Warehouse) -> DataFrame:
     """Quarantine rows of the latest committed run of every batch (a replayed
-    batch replaces its rows) that no repair has removed, numbered 1..n in
-    (batch, source line) order.
-
-    The ids are a function of the visible rows, so they are assigned here
-    rather than stored: a replayed or resumed batch can never leave a gap.
-    """
+    batch replaces its rows) that no repair has removed."""
     visible = wh.committed()
     runs = committed_runs(wh).where(F.col(ATTEMPT).isin(visible))
     latest = runs.groupBy("batch_name").agg(F.max_by(ATTEMPT, "run_id").alias(ATTEMPT))
     rows = wh.read("quarantine", [r[ATTEMPT] for r in latest.collect()])
-    rows = rows.join(wh.read("quarantine_removed", visible), ["source_batch", "src_line"], "left_anti")
-    return number_rows(rows, ["source_batch", "src_line"], "quarantine_id")
+    return rows.join(wh.read("quarantine_removed", visible), ["source_batch", "src_line"], "left_anti")
+
+
+def visible_quarantine(wh: Warehouse) -> DataFrame:
+    """:func:`quarantined_rows`, numbered 1..n in (batch, source line) order.
+
+    The ids are a function of the visible rows, so they are assigned here
+    rather than stored: a replayed or resumed batch can never leave a gap.
+    """
+    return number_rows(quarantined_rows(wh), ["source_batch", "src_line"], "quarantine_id")
 
 
 def loaded_facts(wh: Warehouse) -> DataFrame:
@@ -301,10 +308,11 @@ def merge_versions(valid_orders: DataFrame) -> DataFrame:
     ``updated_at`` (null last), then ``src_line``."""
     keyed = valid_orders.where(F.col("order_id").isNotNull())
     keys = _surrogate_keys(valid_orders)  # they belong to the ids beside them
-    known = [c for c in MERGED_VALUES if c not in MAYBE_NULL] + keys
+    values = [c for c in MERGED_VALUES if c in valid_orders.columns]
+    known = [c for c in values if c not in MAYBE_NULL] + keys
     # Spark sorts by these keys; with the order first, it seldom compares more than the first bytes.
     merged = merge_latest(keyed, ["order_id", "batch_name"], MAYBE_NULL, "updated_at", ["src_line"], never_null=known)
-    return merged.select("batch_name", "order_id", *MERGED_VALUES, "updated_at", *keys)
+    return merged.select("batch_name", "order_id", *values, "updated_at", *keys)
 
 
 def latest_state(valid_orders: DataFrame) -> DataFrame:
@@ -346,12 +354,19 @@ def next_run_id(wh: Warehouse) -> int:
 def new_orders(merged: DataFrame, facts: DataFrame) -> DataFrame:
     """The merged orders that the fact does not hold yet.
 
-    The fact is first narrowed to the order ids of ``merged``: Spark broadcasts
-    those of a small batch and builds a Bloom filter from those of a large one,
-    so the order ids loaded long ago are read but not shuffled.
+    The order ids that both hold are stored first. They are few unless a batch is
+    loaded again, so Spark broadcasts them and need not shuffle the merged orders.
     """
     known = facts.select("order_id").join(merged.select("order_id"), "order_id", "left_semi")
-    return merged.join(known, "order_id", "left_anti")
+    return merged.join(stored(known, "known-orders"), "order_id", "left_anti")
+
+
+def resent_rows(order_batches: DataFrame, facts: DataFrame) -> DataFrame:
+    """The source rows of orders that the fact has from another batch. All versions that a
+    batch holds of such an order are among them."""
+    loaded = facts.select(F.col("order_id").alias("__order"), F.col("source_batch").alias("__batch"))
+    other = (F.col("order_id") == F.col("__order")) & (F.col("batch_name") != F.col("__batch"))
+    return order_batches.join(loaded, other, "left_semi")
 
 
 def _written(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
@@ -367,37 +382,49 @@ def _together(*writes: Callable[[], int | None]) -> list[int | None]:
         return [done.result() for done in [pool.submit(write) for write in writes]]
 
 
-def _write_batch(
-    wh: Warehouse, rows: DataFrame, no_discount: bool, attempt: str, visible: list[str], step: Callable[[str], None]
-) -> dict[str, int]:
-    """Write one batch's quarantine rows, new dates and new facts under ``attempt``, where
-    nobody sees them before the commit. Returns the row counts for the run log."""
-    spark = wh.spark
+class PreparedBatch(NamedTuple):
+    """A batch whose rows are judged and merged, ready to be compared with the warehouse."""
+
+    merged: DataFrame
+    rejected: DataFrame
+    rows_valid: int
+    rows_rejected: int
+
+
+def _prepare_batch(wh: Warehouse, rows: DataFrame, no_discount: bool, visible: list[str], folder: str) -> PreparedBatch:
+    """Validate one batch and merge the versions of its orders. Nothing of this depends on other
+    batches, so it can run before they are loaded. The results are kept in ``folder``."""
     customers, products = wh.read("dim_customer", visible), wh.read("dim_product", visible)
-    staging = scratch_path(spark, "retail-staging")
+    # A batch lies in a few files, each read by one task; dealt out by line, its rows keep all cores busy.
+    checked = validate(rows.repartition("src_line"), customers, products, no_discount).drop(*PARSED_TEXTS).persist()
+
+    def keep(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+        n = _written(df, lambda out: out.write.parquet(f"{folder}/{name}"))
+        return wh.spark.read.schema(df.schema).parquet(f"{folder}/{name}").withColumnRenamed("batch_name", "source_batch"), n
+
     try:
-        # A batch lies in a few files, each read by one task; dealt out by line, its rows keep all cores busy.
-        checked = validate(rows.repartition("src_line"), customers, products, no_discount).drop(*PARSED_TEXTS).persist()
-        try:
-            rejected = checked.where(~F.col("is_valid")).withColumnRenamed("batch_name", "source_batch")
-            merged = merge_versions(derive(checked.where(F.col("is_valid"))))
-            # One after the other: the first fills the cache, on which the second would only wait.
-            n_valid = _written(merged, lambda df: df.write.parquet(staging))
-            n_rejected = _written(rejected, lambda df: wh.write("quarantine", df, attempt))
-            step("quarantined")
-        finally:
-            checked.unpersist()
-        merged = spark.read.schema(merged.schema).parquet(staging).withColumnRenamed("batch_name", "source_batch")
-
-        new_dates = date_rows(merged).join(wh.read("dim_date", visible).select("date_key"), "date_key", "left_anti")
-        fresh = new_orders(merged, wh.read("fact_sales", visible))
-        _, n_loaded = _together(
-            lambda: wh.write("dim_date", new_dates, attempt),
-            lambda: _written(fresh, lambda df: wh.write("fact_sales", df, attempt)),
-        )
-        return {"rows_valid": n_valid, "rows_rejected": n_rejected, "rows_loaded": n_loaded}
+        # The fact has surrogate keys in place of the ids.
+        merged = merge_versions(derive(checked.where(F.col("is_valid"))).drop("customer_id", "product_id"))
+        rejected = checked.where(~F.col("is_valid")).select("batch_name", *[c for c in REJECTED_COLUMNS if c != "source_batch"])
+        # One after the other: the first fills the cache, on which the second would only wait.
+        (merged, n_valid), (rejected, n_rejected) = keep(merged, "merged"), keep(rejected, "rejected")
     finally:
-        remove_own_folder(spark, staging)
+        checked.unpersist()
+    return PreparedBatch(merged, rejected, n_valid, n_rejected)
+
+
+def _write_batch(wh: Warehouse, batch: PreparedBatch, attempt: str, visible: list[str], step: Callable[[str], None]) -> dict[str, int]:
+    """Write one batch's quarantine rows, new dates and new facts under ``attempt``, where
+    nobody sees them before the commit. Returns the row counts for the run log."""
+    new_dates = date_rows(batch.merged).join(wh.read("dim_date", visible).select("date_key"), "date_key", "left_anti")
+    fresh = new_orders(batch.merged, wh.read("fact_sales", visible))
+    n_loaded, *_ = _together(
+        lambda: _written(fresh, lambda df: wh.write("fact_sales", df, attempt)),
+        lambda: wh.write("dim_date", new_dates, attempt),
+        lambda: wh.write("quarantine", batch.rejected, attempt),
+    )
+    step("quarantined")
+    return {"rows_valid": batch.rows_valid, "rows_rejected": batch.rows_rejected, "rows_loaded": n_loaded}
 
 
 def load_batches(
@@ -410,7 +437,8 @@ def load_batches(
     """Load the given batches of ``rows`` in the given order, insert-only;
     returns their run-log rows.
 
-    Each batch is written and committed before the next one starts. If one
+    Each batch is compared with the warehouse, written and committed before the
+    next one; meanwhile the following ones are validated and merged. If one
     fails, the run log marks that batch ``FAILED``, the ones before it stay
     loaded, and the error ends the load; a resumed load starts with it.
 
@@ -425,25 +453,43 @@ def load_batches(
     step = on_step or (lambda b, s: None)
     visible = wh.committed()
     absent = {r[0]: r[1] for r in discount_absent(fill_absent_columns(rows)).collect()}  # one row for each batch
-    for run_id, batch in enumerate(batches, next_run_id(wh)):
-        attempt = new_attempt()
-        row = {"run_id": run_id, "batch_name": batch, "started_at": now_ntz()}
-        try:
-            counts = _write_batch(wh, rows.where(F.col("batch_name") == batch), absent.get(batch, False), attempt, visible, partial(step, batch))
-            step(batch, "written")
-        except BaseException:
-            wh.append_log("run_log", row | {"ended_at": now_ntz(), "status": "FAILED"}, attempt)
-            raise
-        row |= counts | {
-            "rows_read": counts["rows_valid"] + counts["rows_rejected"],
-            "ended_at": now_ntz(),
-            "status": "SUCCESS",
-            "rows_digest": (digests or {}).get(batch),
-        }
-        wh.append_log("run_log", row, attempt)
-        visible.append(attempt)
-        logged.append(row)
-        step(batch, "committed")
+    staging = scratch_path(wh.spark, "retail-staging")
+    seeded = list(visible)
+    pool = ThreadPoolExecutor(PREPARED_AHEAD)
+
+    def prepare(k: int) -> Future[PreparedBatch]:
+        batch = batches[k]
+        of_batch = rows.where(F.col("batch_name") == batch)
+        return pool.submit(_prepare_batch, wh, of_batch, absent.get(batch, False), seeded, f"{staging}/{k}")
+
+    try:
+        prepared = [prepare(k) for k in range(min(PREPARED_AHEAD, len(batches)))]
+        for k, (run_id, batch) in enumerate(enumerate(batches, next_run_id(wh))):
+            attempt = new_attempt()
+            row = {"run_id": run_id, "batch_name": batch, "started_at": now_ntz()}
+            try:
+                ready = prepared[k].result()
+                if len(prepared) < len(batches):
+                    prepared.append(prepare(len(prepared)))
+                counts = _write_batch(wh, ready, attempt, visible, partial(step, batch))
+                step(batch, "written")
+            except BaseException:
+                wh.append_log("run_log", row | {"ended_at": now_ntz(), "status": "FAILED"}, attempt)
+                raise
+            row |= counts | {
+                "rows_read": counts["rows_valid"] + counts["rows_rejected"],
+                "ended_at": now_ntz(),
+                "status": "SUCCESS",
+                "rows_digest": (digests or {}).get(batch),
+            }
+            wh.append_log("run_log", row, attempt)
+            visible.append(attempt)
+            logged.append(row)
+            remove_own_folder(wh.spark, f"{staging}/{k}")
+            step(batch, "committed")
+    finally:
+        pool.shutdown(cancel_futures=True)
+        remove_own_folder(wh.spark, staging)
     return logged
 
 
@@ -585,7 +631,7 @@ def integrity_check(wh: Warehouse) -> DataFrame:
         surplus(cust, "customer_id", "customer_unique"),
         surplus(prod, "product_id", "product_unique"),
         surplus(dates, "full_date", "date_unique"),
-        visible_quarantine(wh)
+        quarantined_rows(wh)
         .agg(F.count_if(F.col("reason_code").isNull() | F.col("source_batch").isNull()).alias("violations"))
         .select(F.lit("quarantine_not_null").alias("rule"), "violations"),
     ]

@@ -2,6 +2,9 @@
 reference SQL, the loaded warehouse against the closed form of insert-only
 loading, and replay and resume behaviour."""
 
+import time
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from helpers import duck, rows_of, sql_rows
 from qualstar.jobs import incremental
 from qualstar.plans import incremental as inc
 from qualstar.plans import incremental_sql as isql
+from qualstar.session import checkpoint_root
 from qualstar.sources.tables import read_table
 from qualstar.streaming.incremental_stream import order_stream, stream_load
 
@@ -84,6 +88,18 @@ def test_ignored_versions(spark, loaded):
     assert rows_of(inc.ignored_versions(merged, inc.loaded_facts(wh))) == sql_rows(duck(d), isql.IGNORED_VERSIONS_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ignored_versions_need_only_the_rows_of_resent_orders(spark, scale):
+    d = data_dir(scale)
+    assert rows_of(incremental.ignored_versions(spark, d)) == sql_rows(duck(d), isql.IGNORED_VERSIONS_SQL)
+
+
+def test_resent_rows(spark):
+    rows = spark.createDataFrame([("b1", "O1", 1), ("b2", "O1", 2), ("b2", "O1", 3), ("b2", "O2", 4), ("b2", None, 5)], "batch_name string, order_id string, src_line int")
+    facts = spark.createDataFrame([("O1", "b1"), ("O2", "b2")], "order_id string, source_batch string")
+    assert {r["src_line"] for r in inc.resent_rows(rows, facts).collect()} == {2, 3}
+
+
 def test_exports(spark, loaded):
     _, root, wh = loaded
     quarantine = spark.read.option("header", True).csv(f"{root}/export/quarantine")
@@ -202,6 +218,24 @@ def test_bad_batch_leaves_the_ones_before_loaded(spark, scratch):
     }
 
 
+def test_next_batch_is_prepared_while_one_is_written(spark, scratch):
+    rows = spark.createDataFrame([_order("O1", "b1"), _order("O2", "b2")], ORDER)
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.glob("retail-staging-*"))
+    ready = []
+
+    def wait(batch, step):
+        if (batch, step) == ("b1", "written"):
+            until = time.time() + 60
+            while not ready and time.time() < until:
+                ready.extend(p for new in set(folder.glob("retail-staging-*")) - before for p in new.glob("1/merged/_SUCCESS"))
+                time.sleep(0.1)
+
+    wh = inc.run_incremental(spark, scratch, rows, *_small_masters(spark), on_step=wait)
+    assert ready and inc.fact_table(wh).count() == 2
+    assert set(folder.glob("retail-staging-*")) == before
+
+
 def test_stream_rejects_new_rows_of_a_committed_batch(spark, scratch):
     masters = _small_masters(spark)
     landing, root = f"{scratch}/landing", f"{scratch}/warehouse"
