@@ -20,8 +20,10 @@ from qualstar.plans.incremental import (
     FACT_COLUMNS,
     committed_runs,
     derive,
+    discount_absent,
     fill_absent_columns,
     merge_versions,
+    resent_rows,
     validate,
 )
 from qualstar.plans.incremental_sql import MERGE_VERSIONS_SQL, SEED_CUSTOMERS_SQL, SEED_PRODUCTS_SQL
@@ -58,12 +60,14 @@ def withdraw_batch(wh: Warehouse, order_batches: DataFrame, batch: str, on_step:
     kept = [a for a in visible if a not in replaced]
     customers, products = wh.read("dim_customer", kept), wh.read("dim_product", kept)
     others = fill_absent_columns(order_batches).where(F.col("batch_name").isin(sorted(set(runs.values()) - {batch})))
-    valid = derive(validate(others, customers, products).where("is_valid"))
-    merged = stored(merge_versions(valid).withColumnRenamed("batch_name", "source_batch"), "other-orders")
+    # Every other order is in the fact from the batch itself, and so is its date.
+    resent = resent_rows(others, wh.read("fact_sales", visible))
+    valid = derive(validate(resent, customers, products, discount_absent(others)).where("is_valid"))
+    merged = stored(merge_versions(valid).withColumnRenamed("batch_name", "source_batch"), "resent-orders")
 
     old = wh.read("fact_sales", replaced)
-    resent = merged.join(old.where(F.col("source_batch") == batch).select("order_id"), "order_id", "left_semi")
-    following = resent.groupBy("order_id").agg(F.min_by(F.struct(*merged.columns), "source_batch").alias("next")).select("next.*")
+    orphaned = merged.join(old.where(F.col("source_batch") == batch).select("order_id"), "order_id", "left_semi")
+    following = orphaned.groupBy("order_id").agg(F.min_by(F.struct(*merged.columns), "source_batch").alias("next")).select("next.*")
     others_facts = old.where(F.col("source_batch") != batch)
     attempt = new_attempt()
     loaded = following.select(*old.columns)
