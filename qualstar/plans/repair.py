@@ -30,8 +30,8 @@ from qualstar.plans.incremental import (
     fill_absent_columns,
     merge_versions,
     new_orders,
+    quarantined_rows,
     validate,
-    visible_quarantine,
 )
 from qualstar.plans.incremental_sql import FACT_SALES_SQL, MERGE_VERSIONS_SQL, SEED_CUSTOMERS_SQL, SEED_PRODUCTS_SQL
 from qualstar.session import stored
@@ -64,7 +64,7 @@ def repair_quarantine(wh: Warehouse, order_batches: DataFrame, on_step: Callable
     visible = wh.committed()
     customers, products = wh.read("dim_customer", visible), wh.read("dim_product", visible)
     source = fill_absent_columns(order_batches)
-    rejected = visible_quarantine(wh).select(F.col("source_batch").alias("batch_name"), "src_line")
+    rejected = quarantined_rows(wh).select(F.col("source_batch").alias("batch_name"), "src_line")
     again = corrected_spelling(source.join(rejected, ["batch_name", "src_line"], "left_semi"))
     # Whether a batch has discounts at all is a matter of all its rows, not of the rejected ones.
     judged = validate(again, customers, products, discount_absent(source))
