@@ -19,7 +19,7 @@ leaves the earlier ones loaded and stops the load.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
@@ -39,7 +39,7 @@ from pyspark.sql.types import (
 
 from qualstar.functions.dates import ORDER_TS_FORMATS, date_key, parse_timestamp
 from qualstar.functions.numbers import parse_decimal, round_cents, sum_cents
-from qualstar.functions.text import sentence_case, strip
+from qualstar.functions.text import sentence_case, strip, strip_padded
 from qualstar.operators.dedup import merge_latest
 from qualstar.operators.numbering import number_rows
 from qualstar.session import remove_own_folder, scratch_path, stored
@@ -122,7 +122,6 @@ BATCH_COLUMNS = {
     "sales_channel": _S,
     "updated_at": _T,
 }
-PARSED_TEXTS = ["order_datetime", "order_date", "quantity", "unit_price", "discount_pct"]
 MERGED_VALUES = [
     "customer_id",
     "product_id",
@@ -137,7 +136,9 @@ MERGED_VALUES = [
     "sales_channel",
 ]
 MAYBE_NULL = ["payment_method", "sales_channel"]  # every other merged value of a valid row is known
-PREPARED_AHEAD = 3  # batches validated and merged while an earlier one is written
+# Batches validated and merged while an earlier one is written. A batch lies in a few files, each
+# read by one task, so it takes several to keep all cores busy.
+PREPARED_AHEAD = 4
 COMPARED = ["quantity", "unit_price", "discount_pct", "gross_amount", "net_amount", "payment_method", "sales_channel"]
 
 
@@ -277,11 +278,12 @@ def validate(
     )
 
 
-def derive(valid: DataFrame) -> DataFrame:
+def derive(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed values of valid rows: timestamp and date key, truncated
     quantity, gross = q x p and net = gross x (1 - d/100), each rounded to
     cents, upper-cased payment method and sentence-cased sales channel.
-    Surrogate keys are kept where :func:`validate` found them."""
+    Surrogate keys are kept where :func:`validate` found them, and so are the
+    columns named in ``keep``."""
     gross = round_cents(F.col("__q") * F.col("__p"))
     return valid.select(
         "src_line",
@@ -296,10 +298,11 @@ def derive(valid: DataFrame) -> DataFrame:
         F.col("__d").alias("discount_pct"),
         gross.alias("gross_amount"),
         round_cents(gross * (F.lit(1.0) - F.col("__d") / F.lit(100.0))).alias("net_amount"),
-        F.upper(strip(F.col("payment_method"))).alias("payment_method"),
-        sentence_case(strip(F.col("sales_channel"))).alias("sales_channel"),
+        F.upper(strip_padded("payment_method")).alias("payment_method"),
+        sentence_case(strip_padded("sales_channel")).alias("sales_channel"),
         "updated_at",
         *_surrogate_keys(valid),
+        *keep,
     )
 
 
@@ -369,6 +372,24 @@ def resent_rows(order_batches: DataFrame, facts: DataFrame) -> DataFrame:
     return order_batches.join(loaded, other, "left_semi")
 
 
+def repeated_orders(rows: DataFrame, batches: list[str], facts: DataFrame) -> DataFrame:
+    """Hashes of the orders with more than one row in the given batches and the fact, and the
+    places of the first and last batch that may hold them (the fact counts as place 0).
+
+    All others are new and have one version, so a load need neither merge nor look them up. Two
+    orders with the same hash count as repeated, which costs time but changes no result.
+    """
+    place = F.array_position(F.array(*[F.lit(b) for b in batches]), F.col("batch_name")).cast("int")
+    arriving = rows.where(F.col("batch_name").isin(batches) & F.col("order_id").isNotNull())
+    seen = arriving.select(F.xxhash64("order_id").alias("order_hash"), place.alias("place")).unionByName(
+        facts.select(F.xxhash64("order_id").alias("order_hash"), F.lit(0).alias("place"))
+    )
+    counted = seen.groupBy("order_hash").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("place").alias("first_place"), F.max("place").alias("last_place")
+    )
+    return counted.where("rows > 1").drop("rows")
+
+
 def _written(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Write the rows and return how many there were, counted on the way."""
     seen = Observation()
@@ -385,39 +406,57 @@ def _together(*writes: Callable[[], int | None]) -> list[int | None]:
 class PreparedBatch(NamedTuple):
     """A batch whose rows are judged and merged, ready to be compared with the warehouse."""
 
-    merged: DataFrame
+    single: DataFrame  # orders with one row, which no other batch and no fact has
+    merged: DataFrame  # all other orders
     rejected: DataFrame
     rows_valid: int
     rows_rejected: int
 
 
-def _prepare_batch(wh: Warehouse, rows: DataFrame, no_discount: bool, visible: list[str], folder: str) -> PreparedBatch:
-    """Validate one batch and merge the versions of its orders. Nothing of this depends on other
-    batches, so it can run before they are loaded. The results are kept in ``folder``."""
+def _prepare_batch(
+    wh: Warehouse, rows: DataFrame, no_discount: bool, repeated: DataFrame, visible: list[str], folder: str
+) -> PreparedBatch:
+    """Validate one batch and merge the versions of its orders; ``repeated`` names those that may
+    have several. Nothing of this depends on other batches, so it can run before they are
+    loaded. The results are kept in ``folder``."""
+    spark = wh.spark
     customers, products = wh.read("dim_customer", visible), wh.read("dim_product", visible)
-    # A batch lies in a few files, each read by one task; dealt out by line, its rows keep all cores busy.
-    checked = validate(rows.repartition("src_line"), customers, products, no_discount).drop(*PARSED_TEXTS).persist()
-
-    def keep(df: DataFrame, name: str) -> tuple[DataFrame, int]:
-        n = _written(df, lambda out: out.write.parquet(f"{folder}/{name}"))
-        return wh.spark.read.schema(df.schema).parquet(f"{folder}/{name}").withColumnRenamed("batch_name", "source_batch"), n
-
-    try:
-        # The fact has surrogate keys in place of the ids.
-        merged = merge_versions(derive(checked.where(F.col("is_valid"))).drop("customer_id", "product_id"))
-        rejected = checked.where(~F.col("is_valid")).select("batch_name", *[c for c in REJECTED_COLUMNS if c != "source_batch"])
-        # One after the other: the first fills the cache, on which the second would only wait.
-        (merged, n_valid), (rejected, n_rejected) = keep(merged, "merged"), keep(rejected, "rejected")
-    finally:
-        checked.unpersist()
-    return PreparedBatch(merged, rejected, n_valid, n_rejected)
+    repeated.write.parquet(f"{folder}/repeated")  # with its size known, Spark broadcasts it when it is small
+    again = spark.read.schema(repeated.schema).parquet(f"{folder}/repeated").withColumnRenamed("order_hash", "__again")
+    judged = validate(rows, customers, products, no_discount)
+    judged = judged.join(again, F.xxhash64("order_id") == F.col("__again"), "left")
+    # Rejected rows keep their ids and have no values; the fact has surrogate keys in place of the ids.
+    known = {c: F.when(F.col("is_valid"), F.col(c)) for c in ("__ts", "__q", "__p", "__d")}
+    ids = {c: F.when(~F.col("is_valid"), F.col(c)) for c in ("customer_id", "product_id")}
+    judged = judged.withColumns(known | ids | {"is_repeated": F.col("__again").isNotNull()})
+    checked = derive(judged, keep=["reason_code", "is_valid", "is_repeated"])
+
+    counts = Observation()
+    is_single = F.col("is_valid") & ~F.col("is_repeated") & F.col("order_id").isNotNull()
+    counted = checked.observe(counts, F.count_if(is_single).alias("single"), F.count_if(~F.col("is_valid")).alias("rejected"))
+    counted.write.parquet(f"{folder}/checked")
+    checked = spark.read.schema(checked.schema).parquet(f"{folder}/checked")
+
+    versions = checked.where(F.col("is_valid") & F.col("is_repeated")).drop("customer_id", "product_id")
+    merged = merge_versions(versions)
+    n_merged = _written(merged, lambda df: df.write.parquet(f"{folder}/merged"))
+    merged = spark.read.schema(merged.schema).parquet(f"{folder}/merged")
+    single, rejected = checked.where(is_single).select(*merged.columns), checked.where(~F.col("is_valid"))
+    return PreparedBatch(
+        single.withColumnRenamed("batch_name", "source_batch"),
+        merged.withColumnRenamed("batch_name", "source_batch"),
+        rejected.withColumnRenamed("batch_name", "source_batch").select(*REJECTED_COLUMNS),
+        counts.get["single"] + n_merged,
+        counts.get["rejected"],
+    )
 
 
 def _write_batch(wh: Warehouse, batch: PreparedBatch, attempt: str, visible: list[str], step: Callable[[str], None]) -> dict[str, int]:
     """Write one batch's quarantine rows, new dates and new facts under ``attempt``, where
     nobody sees them before the commit. Returns the row counts for the run log."""
-    new_dates = date_rows(batch.merged).join(wh.read("dim_date", visible).select("date_key"), "date_key", "left_anti")
-    fresh = new_orders(batch.merged, wh.read("fact_sales", visible))
+    dates = date_rows(batch.single.unionByName(batch.merged))
+    new_dates = dates.join(wh.read("dim_date", visible).select("date_key"), "date_key", "left_anti")
+    fresh = batch.single.unionByName(new_orders(batch.merged, wh.read("fact_sales", visible)))
     n_loaded, *_ = _together(
         lambda: _written(fresh, lambda df: wh.write("fact_sales", df, attempt)),
         lambda: wh.write("dim_date", new_dates, attempt),
@@ -454,13 +493,15 @@ def load_batches(
     visible = wh.committed()
     absent = {r[0]: r[1] for r in discount_absent(fill_absent_columns(rows)).collect()}  # one row for each batch
     staging = scratch_path(wh.spark, "retail-staging")
+    repeated = stored(repeated_orders(rows, batches, wh.read("fact_sales", visible)), "repeated-orders")
     seeded = list(visible)
     pool = ThreadPoolExecutor(PREPARED_AHEAD)
 
     def prepare(k: int) -> Future[PreparedBatch]:
         batch = batches[k]
         of_batch = rows.where(F.col("batch_name") == batch)
-        return pool.submit(_prepare_batch, wh, of_batch, absent.get(batch, False), seeded, f"{staging}/{k}")
+        again = repeated.where(F.lit(k + 1).between(F.col("first_place"), F.col("last_place"))).select("order_hash")
+        return pool.submit(_prepare_batch, wh, of_batch, absent.get(batch, False), again, seeded, f"{staging}/{k}")
 
     try:
         prepared = [prepare(k) for k in range(min(PREPARED_AHEAD, len(batches)))]

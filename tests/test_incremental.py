@@ -236,6 +236,36 @@ def test_next_batch_is_prepared_while_one_is_written(spark, scratch):
     assert set(folder.glob("retail-staging-*")) == before
 
 
+def test_only_repeated_orders_are_merged_and_looked_up(spark, scratch):
+    orders = [
+        _order("O1", "b1"),
+        _order("O2", "b1", "2"),
+        _order("O2", "b1", "4"),
+        _order("O3", "b1", "bad"),
+        _order("O3", "b2"),
+        _order("O1", "b2", "9"),
+        _order("O4", "b2"),
+        _order(None, "b2"),
+        _order("O5", "b3"),
+    ]
+    rows = spark.createDataFrame([(*o[:9], k, o[10]) for k, o in enumerate(orders, 1)], ORDER)
+    facts = spark.createDataFrame([("O5",), ("O6",)], "order_id string")
+    ids = rows.select("order_id", F.xxhash64("order_id").alias("order_hash")).distinct()
+    found = inc.repeated_orders(rows, ["b1", "b2", "b3"], facts).join(ids, "order_hash")
+    assert rows_of(found.select("order_id", "first_place", "last_place")) == [("O1", 1, 2), ("O2", 1, 1), ("O3", 1, 2), ("O5", 0, 3)]
+
+    wh = inc.run_incremental(spark, scratch, rows, *_small_masters(spark))
+    assert rows_of(wh.read("fact_sales").select("order_id", "source_batch", "unit_price")) == [
+        ("O1", "b1", 2.0),
+        ("O2", "b1", 4.0),
+        ("O3", "b2", 2.0),
+        ("O4", "b2", 2.0),
+        ("O5", "b3", 2.0),
+    ]
+    counts = inc.run_log(wh).select("batch_name", "rows_valid", "rows_rejected", "rows_loaded")
+    assert rows_of(counts) == [("b1", 2, 1, 2), ("b2", 3, 0, 2), ("b3", 1, 0, 1)]
+
+
 def test_stream_rejects_new_rows_of_a_committed_batch(spark, scratch):
     masters = _small_masters(spark)
     landing, root = f"{scratch}/landing", f"{scratch}/warehouse"

@@ -5,6 +5,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from qualstar.functions.numbers import parse_money
+from qualstar.functions.text import strip, strip_padded
 from qualstar.operators.groups import connected_components
 from qualstar.plans.quality import clean_transactions, load_time, quality_report
 
@@ -25,6 +26,12 @@ def test_prices_are_plain_numbers(spark, text):
         spark.createDataFrame([(text,)], "p string").select(parse_money("p")).collect()
 
 
+def test_padded_columns_are_stripped_like_others(spark):
+    texts = [None, "", " ", "a", "a b", " a", "a\t", "a\n", "\u00a0a", "a\u3000", "\x1fa b", "a\nb", "\u0e01\u0e02", " \u0e01", "a\x00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(strip("t"), strip_padded("t")).collect()
+    assert all(r[0] == r[1] for r in rows) and rows[5][1] == rows[8][1] == "a"
+
+
 def test_long_chain_is_one_cluster(spark):
     """Customers in a chain whose smallest id sits at the far end."""
     ids = [*range(1, 300), 0]
