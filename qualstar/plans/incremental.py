@@ -491,7 +491,8 @@ def load_batches(
         return logged
     step = on_step or (lambda b, s: None)
     visible = wh.committed()
-    absent = {r[0]: r[1] for r in discount_absent(fill_absent_columns(rows)).collect()}  # one row for each batch
+    rows = fill_absent_columns(rows)
+    absent = {r[0]: r[1] for r in discount_absent(rows).collect()}  # one row for each batch
     staging = scratch_path(wh.spark, "retail-staging")
     repeated = stored(repeated_orders(rows, batches, wh.read("fact_sales", visible)), "repeated-orders")
     seeded = list(visible)

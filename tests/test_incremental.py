@@ -266,6 +266,12 @@ def test_only_repeated_orders_are_merged_and_looked_up(spark, scratch):
     assert rows_of(counts) == [("b1", 2, 1, 2), ("b2", 3, 0, 2), ("b3", 1, 0, 1)]
 
 
+def test_batch_without_order_ids_loads_nothing(spark, scratch):
+    rows = spark.createDataFrame([_order("O1", "b1")], ORDER).drop("order_id")
+    log = inc.run_log(inc.run_incremental(spark, scratch, rows, *_small_masters(spark)))
+    assert rows_of(log.select("rows_valid", "rows_rejected", "rows_loaded", "status")) == [(0, 0, 0, "SUCCESS")]
+
+
 def test_stream_rejects_new_rows_of_a_committed_batch(spark, scratch):
     masters = _small_masters(spark)
     landing, root = f"{scratch}/landing", f"{scratch}/warehouse"
