@@ -11,9 +11,10 @@ last and is its commit: until it exists, nothing the batch wrote is visible,
 so a load killed at any point can simply be started again.
 
 Batches are written and committed one after another in name order, each
-against the warehouse left by the ones before. Validating and merging need no
-other batch, so the next ones are prepared meanwhile. A batch that fails
-leaves the earlier ones loaded and stops the load.
+against the warehouse left by the ones before. Validating, merging and writing
+the rows that concern no other batch can go ahead, so the next ones are prepared
+meanwhile; nobody sees their rows before their commit. A batch that fails leaves
+the earlier ones loaded and stops the load.
 """
 
 from __future__ import annotations
@@ -136,9 +137,10 @@ MERGED_VALUES = [
     "sales_channel",
 ]
 MAYBE_NULL = ["payment_method", "sales_channel"]  # every other merged value of a valid row is known
-# Batches validated and merged while an earlier one is written. A batch lies in a few files, each
+# Batches prepared while an earlier one is compared and committed. A batch lies in a few files, each
 # read by one task, so it takes several to keep all cores busy.
-PREPARED_AHEAD = 4
+PREPARED_AHEAD = 8
+STAGED_FILE_ROWS = 250_000  # Spark reads a small file in one task; larger ones would leave cores idle
 COMPARED = ["quantity", "unit_price", "discount_pct", "gross_amount", "net_amount", "payment_method", "sales_channel"]
 
 
@@ -404,21 +406,23 @@ def _together(*writes: Callable[[], int | None]) -> list[int | None]:
 
 
 class PreparedBatch(NamedTuple):
-    """A batch whose rows are judged and merged, ready to be compared with the warehouse."""
+    """A batch whose rows are judged and merged. Its rejected rows and the orders that no other
+    batch and no fact has are written; the others are ready to be compared with the warehouse."""
 
-    single: DataFrame  # orders with one row, which no other batch and no fact has
-    merged: DataFrame  # all other orders
-    rejected: DataFrame
+    merged: DataFrame  # orders that may be in the fact already
+    dates: DataFrame
     rows_valid: int
     rows_rejected: int
+    rows_written: int
 
 
 def _prepare_batch(
-    wh: Warehouse, rows: DataFrame, no_discount: bool, repeated: DataFrame, visible: list[str], folder: str
+    wh: Warehouse, rows: DataFrame, no_discount: bool, repeated: DataFrame, visible: list[str], folder: str, attempt: str
 ) -> PreparedBatch:
-    """Validate one batch and merge the versions of its orders; ``repeated`` names those that may
-    have several. Nothing of this depends on other batches, so it can run before they are
-    loaded. The results are kept in ``folder``."""
+    """Validate one batch, merge the versions of its orders and write its rejected rows and its
+    orders with one row under ``attempt``; ``repeated`` names the orders that may have several.
+    Nothing of this depends on other batches, so it can run before they are loaded. The merged
+    orders and the dates are kept in ``folder``."""
     spark = wh.spark
     customers, products = wh.read("dim_customer", visible), wh.read("dim_product", visible)
     repeated.write.parquet(f"{folder}/repeated")  # with its size known, Spark broadcasts it when it is small
@@ -434,36 +438,40 @@ def _prepare_batch(
     counts = Observation()
     is_single = F.col("is_valid") & ~F.col("is_repeated") & F.col("order_id").isNotNull()
     counted = checked.observe(counts, F.count_if(is_single).alias("single"), F.count_if(~F.col("is_valid")).alias("rejected"))
-    counted.write.parquet(f"{folder}/checked")
+    counted.write.option("maxRecordsPerFile", STAGED_FILE_ROWS).parquet(f"{folder}/checked")
     checked = spark.read.schema(checked.schema).parquet(f"{folder}/checked")
 
     versions = checked.where(F.col("is_valid") & F.col("is_repeated")).drop("customer_id", "product_id")
     merged = merge_versions(versions)
     n_merged = _written(merged, lambda df: df.write.parquet(f"{folder}/merged"))
     merged = spark.read.schema(merged.schema).parquet(f"{folder}/merged")
-    single, rejected = checked.where(is_single).select(*merged.columns), checked.where(~F.col("is_valid"))
-    return PreparedBatch(
-        single.withColumnRenamed("batch_name", "source_batch"),
-        merged.withColumnRenamed("batch_name", "source_batch"),
-        rejected.withColumnRenamed("batch_name", "source_batch").select(*REJECTED_COLUMNS),
-        counts.get["single"] + n_merged,
-        counts.get["rejected"],
+    single = checked.where(is_single).select(*merged.columns).withColumnRenamed("batch_name", "source_batch")
+    rejected = checked.where(~F.col("is_valid")).withColumnRenamed("batch_name", "source_batch")
+    merged = merged.withColumnRenamed("batch_name", "source_batch")
+    dates = date_rows(single.unionByName(merged))
+    _together(
+        lambda: wh.write("fact_sales", single, attempt),
+        lambda: wh.write("quarantine", rejected, attempt),
+        lambda: dates.write.parquet(f"{folder}/dates"),
     )
-
-
-def _write_batch(wh: Warehouse, batch: PreparedBatch, attempt: str, visible: list[str], step: Callable[[str], None]) -> dict[str, int]:
-    """Write one batch's quarantine rows, new dates and new facts under ``attempt``, where
-    nobody sees them before the commit. Returns the row counts for the run log."""
-    dates = date_rows(batch.single.unionByName(batch.merged))
-    new_dates = dates.join(wh.read("dim_date", visible).select("date_key"), "date_key", "left_anti")
-    fresh = batch.single.unionByName(new_orders(batch.merged, wh.read("fact_sales", visible)))
-    n_loaded, *_ = _together(
-        lambda: _written(fresh, lambda df: wh.write("fact_sales", df, attempt)),
+    dates = spark.read.schema(dates.schema).parquet(f"{folder}/dates")
+    n_single = counts.get["single"]
+    return PreparedBatch(merged, dates, n_single + n_merged, counts.get["rejected"], n_single)
+
+
+def _write_batch(
+    wh: Warehouse, batch: PreparedBatch, attempt: str, known: DataFrame, visible: list[str], step: Callable[[str], None]
+) -> dict[str, int]:
+    """Add one batch's new dates and those of its merged orders that are not ``known`` to what
+    its preparation wrote under ``attempt``, where nobody sees them before the commit. Returns
+    the row counts for the run log."""
+    new_dates = batch.dates.join(wh.read("dim_date", visible).select("date_key"), "date_key", "left_anti")
+    n_new, _ = _together(
+        lambda: _written(new_orders(batch.merged, known), lambda df: wh.write("fact_sales", df, attempt, more=True)),
         lambda: wh.write("dim_date", new_dates, attempt),
-        lambda: wh.write("quarantine", batch.rejected, attempt),
     )
     step("quarantined")
-    return {"rows_valid": batch.rows_valid, "rows_rejected": batch.rows_rejected, "rows_loaded": n_loaded}
+    return {"rows_valid": batch.rows_valid, "rows_rejected": batch.rows_rejected, "rows_loaded": batch.rows_written + n_new}
 
 
 def load_batches(
@@ -476,10 +484,10 @@ def load_batches(
     """Load the given batches of ``rows`` in the given order, insert-only;
     returns their run-log rows.
 
-    Each batch is compared with the warehouse, written and committed before the
-    next one; meanwhile the following ones are validated and merged. If one
-    fails, the run log marks that batch ``FAILED``, the ones before it stay
-    loaded, and the error ends the load; a resumed load starts with it.
+    Each batch is compared with the warehouse and committed before the next one;
+    meanwhile the following ones are prepared. If one fails, the run log marks
+    that batch ``FAILED``, the ones before it stay loaded, and the error ends the
+    load; a resumed load starts with it.
 
     ``on_step(batch, step)`` is called within each batch: ``"quarantined"``
     after its rejected rows are written, ``"written"`` before its commit and
@@ -496,24 +504,32 @@ def load_batches(
     staging = scratch_path(wh.spark, "retail-staging")
     repeated = stored(repeated_orders(rows, batches, wh.read("fact_sales", visible)), "repeated-orders")
     seeded = list(visible)
+    loaded_before = wh.read("fact_sales", seeded).select("order_id")
+    attempts = [new_attempt() for _ in batches]
     pool = ThreadPoolExecutor(PREPARED_AHEAD)
 
+    def known_orders(k: int) -> DataFrame:
+        """Orders in the fact that batch ``k`` may hold again. Of those that this load has written,
+        these are merged ones, so the many others need not be searched."""
+        merged = [f"{staging}/{j}/merged" for j in range(k)]
+        return loaded_before.unionByName(wh.spark.read.schema("order_id string").parquet(*merged)) if merged else loaded_before
+
     def prepare(k: int) -> Future[PreparedBatch]:
         batch = batches[k]
         of_batch = rows.where(F.col("batch_name") == batch)
         again = repeated.where(F.lit(k + 1).between(F.col("first_place"), F.col("last_place"))).select("order_hash")
-        return pool.submit(_prepare_batch, wh, of_batch, absent.get(batch, False), again, seeded, f"{staging}/{k}")
+        return pool.submit(_prepare_batch, wh, of_batch, absent.get(batch, False), again, seeded, f"{staging}/{k}", attempts[k])
 
     try:
         prepared = [prepare(k) for k in range(min(PREPARED_AHEAD, len(batches)))]
         for k, (run_id, batch) in enumerate(enumerate(batches, next_run_id(wh))):
-            attempt = new_attempt()
+            attempt = attempts[k]
             row = {"run_id": run_id, "batch_name": batch, "started_at": now_ntz()}
             try:
                 ready = prepared[k].result()
                 if len(prepared) < len(batches):
                     prepared.append(prepare(len(prepared)))
-                counts = _write_batch(wh, ready, attempt, visible, partial(step, batch))
+                counts = _write_batch(wh, ready, attempt, known_orders(k), visible, partial(step, batch))
                 step(batch, "written")
             except BaseException:
                 wh.append_log("run_log", row | {"ended_at": now_ntz(), "status": "FAILED"}, attempt)
@@ -527,7 +543,7 @@ def load_batches(
             wh.append_log("run_log", row, attempt)
             visible.append(attempt)
             logged.append(row)
-            remove_own_folder(wh.spark, f"{staging}/{k}")
+            remove_own_folder(wh.spark, f"{staging}/{k}/checked")
             step(batch, "committed")
     finally:
         pool.shutdown(cancel_futures=True)

@@ -93,11 +93,12 @@ class Warehouse:
         attempts = self.committed() if attempts is None else list(attempts)
         return self.read_all(table).where(F.col(ATTEMPT).isin(attempts)).drop(ATTEMPT)
 
-    def write(self, table: str, df: DataFrame, attempt: str) -> None:
-        """Write rows of ``table`` for one attempt (invisible until committed)."""
+    def write(self, table: str, df: DataFrame, attempt: str, more: bool = False) -> None:
+        """Write rows of ``table`` for one attempt (invisible until committed);
+        with ``more``, add them to those that the attempt has already written."""
         schema = self.schemas[table]
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        out.write.mode("errorifexists").parquet(f"{self.path(table)}/{ATTEMPT}={attempt}")
+        out.write.mode("append" if more else "errorifexists").parquet(f"{self.path(table)}/{ATTEMPT}={attempt}")
 
     def append_log(self, table: str, row: Mapping[str, object], attempt: str) -> None:
         """Write one log row for ``attempt``; with status ``SUCCESS`` this is the commit."""

@@ -236,6 +236,24 @@ def test_next_batch_is_prepared_while_one_is_written(spark, scratch):
     assert set(folder.glob("retail-staging-*")) == before
 
 
+def test_rows_of_the_next_batch_are_written_ahead_but_hidden(spark, scratch):
+    rows = spark.createDataFrame([_order("O1", "b1"), _order("O2", "b2"), _order("O3", "b2", "bad"), _order("O1", "b2")], ORDER)
+    seen = []
+
+    def wait(batch, step):
+        if (batch, step) == ("b1", "committed"):
+            wh = inc.open_warehouse(spark, scratch)
+            until = time.time() + 60
+            while len(list(Path(scratch).glob("quarantine/*/_SUCCESS"))) < 2 and time.time() < until:
+                time.sleep(0.1)
+            ahead = [wh.read_all(t).where("source_batch = 'b2'").count() for t in ("fact_sales", "quarantine")]
+            seen.append((ahead, rows_of(wh.read("fact_sales").select("order_id")), wh.read("quarantine").count()))
+
+    wh = inc.run_incremental(spark, scratch, rows, *_small_masters(spark), on_step=wait)
+    assert seen == [([1, 1], [("O1",)], 0)]
+    assert rows_of(wh.read("fact_sales").select("order_id", "source_batch")) == [("O1", "b1"), ("O2", "b2")]
+
+
 def test_only_repeated_orders_are_merged_and_looked_up(spark, scratch):
     orders = [
         _order("O1", "b1"),
