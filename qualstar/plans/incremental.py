@@ -506,6 +506,7 @@ def load_batches(
     seeded = list(visible)
     loaded_before = wh.read("fact_sales", seeded).select("order_id")
     attempts = [new_attempt() for _ in batches]
+    tag = f"prepare-{attempts[0]}"
     pool = ThreadPoolExecutor(PREPARED_AHEAD)
 
     def known_orders(k: int) -> DataFrame:
@@ -514,11 +515,15 @@ def load_batches(
         merged = [f"{staging}/{j}/merged" for j in range(k)]
         return loaded_before.unionByName(wh.spark.read.schema("order_id string").parquet(*merged)) if merged else loaded_before
 
+    def tagged(*args) -> PreparedBatch:
+        wh.spark.sparkContext.addJobTag(tag)
+        return _prepare_batch(wh, *args)
+
     def prepare(k: int) -> Future[PreparedBatch]:
         batch = batches[k]
         of_batch = rows.where(F.col("batch_name") == batch)
         again = repeated.where(F.lit(k + 1).between(F.col("first_place"), F.col("last_place"))).select("order_hash")
-        return pool.submit(_prepare_batch, wh, of_batch, absent.get(batch, False), again, seeded, f"{staging}/{k}", attempts[k])
+        return pool.submit(tagged, of_batch, absent.get(batch, False), again, seeded, f"{staging}/{k}", attempts[k])
 
     try:
         prepared = [prepare(k) for k in range(min(PREPARED_AHEAD, len(batches)))]
@@ -546,6 +551,7 @@ def load_batches(
             remove_own_folder(wh.spark, f"{staging}/{k}/checked")
             step(batch, "committed")
     finally:
+        wh.spark.sparkContext.cancelJobsWithTag(tag)  # after a failure, nobody needs the batches under way
         pool.shutdown(cancel_futures=True)
         remove_own_folder(wh.spark, staging)
     return logged
